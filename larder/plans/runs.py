@@ -394,3 +394,67 @@ def catalogue_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
     t = _t(spark, folder)
     return history(t.products, t.catalogue_feed)
+
+
+# Streams ------------------------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, folder: str, label: str):
+    wh = warehouse(spark, folder, label)
+    return wh, _t(spark, folder), f"{wh.root}/checkpoints/{label}"
+
+
+def stream_catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_catalogue_upsert as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_catalogue_upsert")
+    return run(wh, t.path("catalogue_feed"), ck)
+
+
+def stream_late_product_replay(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_late_product_replay as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_late_product_replay")
+    return run(wh, t.path("catalogue_feed"), ck)
+
+
+def stream_movement_routing(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_movement_routing as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_movement_routing")
+    return run(wh, t.path("movement_feed"), ck)
+
+
+def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_movement_quarantine as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_movement_quarantine")
+    return run(spark, t.path("movement_feed"), f"{wh.root}/quarantine", ck)
+
+
+def stream_rejection_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_rejection_rate as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_rejection_rate")
+    return run(wh, t.products, t.path("movement_feed"), ck)
+
+
+def stream_inventory_status(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_inventory_status as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_inventory_status")
+    return run(wh, t.path("movements"), ck)
+
+
+def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_low_stock_alerts as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_low_stock_alerts")
+    return run(wh, t.path("movements"), ck)
+
+
+def stream_movements_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from larder.streaming.jobs import stream_movements_by_month as run
+
+    wh, t, ck = _stream_setup(spark, folder, "stream_movements_by_month")
+    return run(wh, t.path("movements"), ck)

@@ -53,7 +53,7 @@ def cat(sku, label="Widget", category="FOOD", unit="PCS", min_stock="3", publish
 def mov(sku, kind="IN", quantity="10", movement_id=None, reason="restock", occurred_at="2024-02-10T10:00:00", version="1.0"):
     return {
         "schema_version": version,
-        "movement_id": movement_id or f"mv-{sku}-{kind}-{quantity}-{occurred_at}",
+        "movement_id": movement_id or f"m-{sku}-{kind}-{quantity}"[:36],
         "sku": sku,
         "movement_type": kind,
         "quantity": quantity,
