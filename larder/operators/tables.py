@@ -90,16 +90,17 @@ def one_movement_per_id(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["movement_id"], order)
 
 
-def ledger_insert(accepted: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
+def ledger_insert(accepted: DataFrame, ledger: DataFrame, now: datetime, batch_rows: int | None = None) -> DataFrame:
     """Rows to append: one per accepted movement id that the ledger does not hold.
 
     The ledger is only scanned: the batch's ids are broadcast into a semi join
     over the ledger's id column, so the large table never shuffles.
+    ``batch_rows``, when known, bounds the batch for the broadcast check.
     """
     batch = one_movement_per_id(
         accepted.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at")
     )
-    stored = keys_present(ledger, batch, "movement_id")
+    stored = keys_present(ledger, batch, "movement_id", known_rows=batch_rows)
     fresh = batch.join(stored, "movement_id", "left_anti")
     return fresh.withColumn("inserted_at", _now(now)).select(*MOVEMENT_COLUMNS)
 
@@ -121,7 +122,9 @@ SELECT movement_id, sku, movement_type, quantity, reason, occurred_at, inserted_
 # Dead letters -------------------------------------------------------------
 
 
-def dead_letter_enqueue(orphans: DataFrame, dead_letters: DataFrame, now: datetime, first_id: int) -> DataFrame:
+def dead_letter_enqueue(
+    orphans: DataFrame, dead_letters: DataFrame, now: datetime, first_id: int, batch_rows: int | None = None
+) -> DataFrame:
     """New PENDING dead letters: one per orphan movement id not already parked.
 
     ``first_id`` is above every stored id; new ids are ``first_id`` plus a
@@ -131,7 +134,7 @@ def dead_letter_enqueue(orphans: DataFrame, dead_letters: DataFrame, now: dateti
     batch = one_movement_per_id(
         orphans.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at")
     )
-    parked = keys_present(dead_letters, batch, "movement_id")
+    parked = keys_present(dead_letters, batch, "movement_id", known_rows=batch_rows)
     fresh = batch.join(parked, "movement_id", "left_anti").sortWithinPartitions("movement_id")
     return fresh.withColumns(
         {

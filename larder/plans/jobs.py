@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.joins import flag_membership, keys_present
-from larder.operators.route import feed_files, only_newest_file, routed_counts
+from larder.operators.route import feed_files, only_newest_file
 from larder.operators.tables import (
     catalogue_upsert,
     dead_letter_enqueue,
@@ -124,7 +124,9 @@ def ingest_catalogue_file(wh: Warehouse, rows: DataFrame, feed_file: str, now: d
         stats = checked.agg(F.count_if("is_valid").alias("v"), F.count_if(~F.col("is_valid")).alias("r")).collect()[0]
         current = wh.products()
         upserted = catalogue_upsert(current, align_to_storage(valid), now)
-        rejects = write_rejected_rows(rejected, f"{wh.reports}/rejected_catalogue", feed_file, now)
+        rejects = None
+        if stats["r"]:
+            rejects = write_rejected_rows(rejected, f"{wh.reports}/rejected_catalogue", feed_file, now, known=True)
         store.snapshot(upserted.orderBy("sku"), "products", run_key)
     finally:
         checked.unpersist()
@@ -191,27 +193,33 @@ def ingest_movement_file(
     products = wh.products() if products is None else products
     ledger = wh.ledger() if ledger_ids is None else ledger_ids
     dead_letters = wh.dead_letters()
-    checked = movement_ingest_checks(rows.select(*MOVEMENT_FEED_COLUMNS)).persist()
+    checked = movement_ingest_checks(rows.select(*MOVEMENT_FEED_COLUMNS))
+    flagged = flag_membership(checked, products, "sku", "_known").persist()
     try:
-        valid, rejected = split(checked)
+        counts = flagged.agg(
+            F.count_if("is_valid").alias("t"),
+            F.count_if(F.col("is_valid") & ~F.col("_known")).alias("o"),
+            F.count_if(~F.col("is_valid")).alias("i"),
+        ).collect()[0]
+        total, orphans, invalid = int(counts["t"]), int(counts["o"]), int(counts["i"])
+        rejected = flagged.filter(~F.col("is_valid")).select(*MOVEMENT_FEED_COLUMNS, "rejection_reason")
         store.append(rejected, "quarantine", run_key)
-        routed = flag_membership(typed_movements(valid), products, "sku", "_known").persist()
-        counts = routed.agg(F.count(F.lit(1)).alias("t"), F.count_if(~F.col("_known")).alias("o")).collect()[0]
-        total, orphans = int(counts["t"]), int(counts["o"])
+        routed = typed_movements(flagged.filter("is_valid").drop("is_valid", "rejection_reason"))
         accepted = routed.filter("_known")
         parked = routed.filter(~F.col("_known"))
         start = next_dead_letter_id(dead_letters) if first_id is None else first_id
-        store.append(ledger_insert(accepted, ledger, now), "movements", run_key)
-        store.append(dead_letter_enqueue(parked, dead_letters, now, start), "dead_letters", run_key)
+        store.append(ledger_insert(accepted, ledger, now, total - orphans), "movements", run_key)
+        store.append(dead_letter_enqueue(parked, dead_letters, now, start, orphans), "dead_letters", run_key)
         report = None
         if orphans:
-            rate = routed_counts(routed.drop("_known"), products)
+            rate = flagged.filter("is_valid").agg(
+                F.count(F.lit(1)).alias("total_records"), F.count_if(~F.col("_known")).alias("rejected_records")
+            )
+            rate = rate.withColumn("rejection_rate", F.col("rejected_records").cast("double") / F.col("total_records"))
             stem = feed_file.rsplit(".", 1)[0]
             report = write_json_report(rate, f"{wh.reports}/rejection_report_{stem}_{stamp(now)}.json", now)
-        routed.unpersist()
-        invalid = checked.filter(~F.col("is_valid")).count()
     finally:
-        checked.unpersist()
+        flagged.unpersist()
     return MovementRun(read_run(store, "movements", run_key), total, orphans, invalid, report)
 
 
@@ -316,7 +324,9 @@ def movement_backfill(wh: Warehouse, movement_feed: DataFrame, prefix: str = "mo
     files = _ordered_files(feed)
     staged_key = f"{prefix}-staged"
     if not store.has_run("staged_movement_feed", staged_key):
-        by_file = feed.repartition("feed_file")
+        # Each task writes its own rows into per-file folders: no shuffle, so one
+        # large file does not land in a single task.
+        by_file = feed.sortWithinPartitions("feed_file")
         store.snapshot_partitioned(by_file, "staged_movement_feed", staged_key, ["feed_file"])
     staged = read_run(store, "staged_movement_feed", staged_key)
     ids_key = f"{prefix}-ledger-ids"

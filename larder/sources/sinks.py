@@ -34,9 +34,14 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def write_rejected_rows(rejected: DataFrame, folder: str, feed_file: str, now: datetime) -> str | None:
-    """Rejected rows with their reason as ``<stem>_rejected_<time>.csv``, if any."""
-    if not has_rows(rejected):
+def write_rejected_rows(
+    rejected: DataFrame, folder: str, feed_file: str, now: datetime, known: bool = False
+) -> str | None:
+    """Rejected rows with their reason as ``<stem>_rejected_<time>.csv``, if any.
+
+    ``known`` says the caller has already counted rows, so no check runs.
+    """
+    if not known and not has_rows(rejected):
         return None
     stem = feed_file.rsplit(".", 1)[0]
     return write_csv(rejected, f"{folder.rstrip('/')}/{stem}_rejected_{stamp(now)}.csv")
