@@ -67,18 +67,15 @@ def iso_datetime_value(c: Column | str) -> Column:
     """
     text = _col(c)
     ok = text.rlike(ISO_DATETIME)
-    local = F.concat(
-        F.regexp_extract(text, ISO_DATETIME, 1), F.lit(" "), F.regexp_extract(text, ISO_DATETIME, 2)
-    ).try_cast("timestamp_ntz")
-    sign = F.regexp_extract(text, ISO_DATETIME, 5)
-    hours = F.regexp_extract(text, ISO_DATETIME, 6)
-    minutes = F.regexp_extract(text, ISO_DATETIME, 7)
-    has_offset = sign != F.lit("")
-    offset_ok = ~has_offset | ((hours.cast("int") <= 23) & (minutes.cast("int") <= 59))
-    offset_minutes = F.when(
-        has_offset,
-        (hours.cast("int") * 60 + minutes.cast("int")) * F.when(sign == "-", -1).otherwise(1),
-    ).otherwise(0)
+    # The wall-clock part parses with a cast (which takes 'T' or a space).
+    local = F.regexp_replace(text, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", "").try_cast("timestamp_ntz")
+    offset = F.regexp_extract(text, r"([+-][0-9]{2}):([0-9]{2})\z", 0)
+    hours = F.substring(offset, 2, 2).cast("int")
+    minutes = F.substring(offset, 5, 2).cast("int")
+    has_offset = offset != F.lit("")
+    offset_ok = ~has_offset | ((hours <= 23) & (minutes <= 59))
+    sign = F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
+    offset_minutes = F.when(has_offset, (hours * 60 + minutes) * sign).otherwise(0)
     shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(ok & offset_ok, shifted)
 

@@ -21,12 +21,38 @@ from larder.operators.contracts import (
     MOVEMENT_STORE_LIMITS,
     MOVEMENT_V1,
     Contract,
+    Field,
     VersionedContract,
 )
 from larder.schemas import CATALOGUE_FEED_COLUMNS, MOVEMENT_FEED_COLUMNS
 
 FAILURES = "_failures"
 
+# Built expressions, keyed by what they depend on: the session, the contract,
+# the limits and which contract columns the input has. Building one costs
+# thousands of JVM calls; a backfill or stream reuses it for every file.
+_EXPRESSIONS: dict[tuple, Column] = {}
+
+
+def _cached(kind: str, df: DataFrame, contract, limits, build) -> Column:
+    names = {f.name for f in _fields_of(contract)} | set(limits or {})
+    key = (
+        kind,
+        id(df.sparkSession._jsparkSession),
+        id(contract),
+        tuple(sorted((limits or {}).items())),
+        tuple(sorted(n for n in names if n in df.columns)),
+    )
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build()
+    return _EXPRESSIONS[key]
+
+
+def _fields_of(contract):
+    if isinstance(contract, VersionedContract):
+        return [f for c in contract.versions.values() for f in c.fields] + [Field(contract.version_field)]
+    return list(contract.fields)
+
 
 def _value(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
@@ -42,6 +68,77 @@ def _compact(entries: list[Column]) -> Column:
     return F.array_compact(F.array(*entries))
 
 
+def _field_ok(f, value: Column) -> Column:
+    checks = [r.ok(value) for r in f.rules]
+    passed = checks[0] if checks else F.lit(True)
+    for c in checks[1:]:
+        passed = passed & c
+    return F.when(value.isNull(), F.lit(not f.required)).otherwise(passed)
+
+
+def _all(columns: list[Column]) -> Column:
+    out = F.lit(True)
+    for c in columns:
+        out = out & c
+    return out
+
+
+def contract_ok(df: DataFrame, contract: Contract) -> Column:
+    """True when the row passes every field rule and then every cross-field check.
+
+    A plain conjunction, so filtering valid rows never builds reason text.
+    """
+    fields_ok = _all([_field_ok(f, _value(df, f.name)) for f in contract.fields])
+    if not contract.checks:
+        return fields_ok
+    typed = {f.name: f.typed(_value(df, f.name)) for f in contract.fields}
+    return fields_ok & _all([F.coalesce(c.ok(typed), F.lit(False)) for c in contract.checks])
+
+
+def versioned_ok(df: DataFrame, contracts: VersionedContract) -> Column:
+    version = _value(df, contracts.version_field)
+    out = None
+    for text, contract in sorted(contracts.versions.items()):
+        branch = contract_ok(df, contract)
+        out = F.when(version == text, branch) if out is None else out.when(version == text, branch)
+    return out.otherwise(F.lit(False))
+
+
+def limits_ok(df: DataFrame, limits: Mapping[str, int]) -> Column:
+    return _all([F.coalesce(F.char_length(_value(df, name)) <= n, F.lit(True)) for name, n in limits.items()])
+
+
+def passes(
+    df: DataFrame,
+    contract: Contract | VersionedContract,
+    limits: Mapping[str, int] | None = None,
+) -> Column:
+    """The row's verdict as one boolean expression."""
+
+    def build() -> Column:
+        ok = versioned_ok(df, contract) if isinstance(contract, VersionedContract) else contract_ok(df, contract)
+        return ok & limits_ok(df, limits) if limits else ok
+
+    return _cached("ok", df, contract, limits, build)
+
+
+def failures_of(
+    df: DataFrame,
+    contract: Contract | VersionedContract,
+    limits: Mapping[str, int] | None = None,
+) -> Column:
+    """The row's failures array, (field, message) in field order."""
+
+    def build() -> Column:
+        if isinstance(contract, VersionedContract):
+            failures = versioned_failures(df, contract)
+        else:
+            failures = contract_failures(df, contract)
+        return F.concat(failures, limit_failures(df, limits)) if limits else failures
+
+    return _cached("failures", df, contract, limits, build)
+
+
 def contract_failures(df: DataFrame, contract: Contract) -> Column:
     """Failures of one contract: every failing field, then cross-field checks."""
     entries = []
@@ -56,7 +153,7 @@ def contract_failures(df: DataFrame, contract: Contract) -> Column:
     if not contract.checks:
         return field_failures
     typed = {f.name: f.typed(_value(df, f.name)) for f in contract.fields}
-    checks = _compact([_failure(c.field, F.when(~c.ok(typed), F.lit(c.message))) for c in contract.checks])
+    checks = _compact([_failure(c.field, F.when(~F.coalesce(c.ok(typed), F.lit(False)), F.lit(c.message))) for c in contract.checks])
     return F.when(F.size(field_failures) == 0, checks).otherwise(field_failures)
 
 
@@ -91,13 +188,7 @@ def with_failures(
     limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add the internal failures array column."""
-    if isinstance(contract, VersionedContract):
-        failures = versioned_failures(df, contract)
-    else:
-        failures = contract_failures(df, contract)
-    if limits:
-        failures = F.concat(failures, limit_failures(df, limits))
-    return df.withColumn(FAILURES, failures)
+    return df.withColumn(FAILURES, failures_of(df, contract, limits))
 
 
 def finish(df: DataFrame) -> DataFrame:
@@ -112,8 +203,15 @@ def validate(
     contract: Contract | VersionedContract,
     limits: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Every input row and column, plus ``is_valid`` and ``rejection_reason``."""
-    return finish(with_failures(df, contract, limits))
+    """Every input row and column, plus ``is_valid`` and ``rejection_reason``.
+
+    ``is_valid`` is its own boolean expression and the reason is built only for
+    rows that fail, so a caller that keeps just the valid rows lets Catalyst
+    prune the reason computation away.
+    """
+    ok = passes(df, contract, limits)
+    reason = _cached("reason", df, contract, limits, lambda: F.when(~ok, reason_text(failures_of(df, contract, limits))))
+    return df.withColumns({"is_valid": ok, "rejection_reason": reason})
 
 
 def split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -199,15 +297,13 @@ def movement_rule_violations(feed: DataFrame) -> DataFrame:
     rows = feed.select(*MOVEMENT_FEED_COLUMNS)
     plain = Contract("movement fields", MOVEMENT_V1.fields)
     quantity = MOVEMENT_V1.get("quantity").typed(F.col("quantity"))
-    flagged = rows.withColumn(FAILURES, contract_failures(rows, plain)).withColumns(
+    flagged = rows.withColumns(
         {
             "zero_quantity": quantity == 0,
             "out_not_negative": (F.col("movement_type") == "OUT") & (quantity > 0),
         }
     )
-    return flagged.filter((F.size(FAILURES) == 0) & (F.col("zero_quantity") | F.col("out_not_negative"))).drop(
-        FAILURES
-    )
+    return flagged.filter(contract_ok(rows, plain) & (F.col("zero_quantity") | F.col("out_not_negative")))
 
 
 def failed_fields(df: DataFrame, contract: Contract | VersionedContract) -> DataFrame:
