@@ -40,8 +40,8 @@ def newest_file(feed: DataFrame) -> DataFrame:
 
 
 def only_newest_file(feed: DataFrame) -> DataFrame:
-    """The rows of the newest landed file (the newest file is a one-row broadcast)."""
-    return feed.join(F.broadcast(newest_file(feed)), ["feed_file", "landed_at"], "left_semi")
+    """The rows of the newest landed file, by name (the newest file is a one-row broadcast)."""
+    return feed.join(F.broadcast(newest_file(feed).select("feed_file")), "feed_file", "left_semi")
 
 
 def feed_files(feed: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.operators import analytics, route, tables, validate
 from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
 from larder.operators.audit import ledger_audit
 from larder.plans import jobs
-from larder.schemas import MOVEMENTS
+from larder.schemas import CATALOGUE_FEED, MOVEMENTS
 from larder.session import fresh_dir
 from larder.sources import sinks
 from larder.sources.storage import TableStore
@@ -348,6 +349,54 @@ def incremental_monthly_report(spark: SparkSession, folder: str, now: datetime =
     return refresh_monthly_report(spark, fresh_dir(spark, "monthly_report"), t.movements, new_rows)
 
 
+# Reports written to files, read back -------------------------------------------
+
+
+def rejected_rows_csv(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Rejected rows of the newest catalogue file with their reasons, written as CSV and read back."""
+    t = _t(spark, folder)
+    newest = route.only_newest_file(t.catalogue_feed)
+    checked = validate.catalogue_ingest_checks(newest)
+    _, rejected = validate.split(checked)
+    names = [r["feed_file"] for r in route.newest_file(t.catalogue_feed).collect()]
+    schema = StructType([*CATALOGUE_FEED.fields, StructField("rejection_reason", StringType(), True)])
+    if not names:
+        return spark.createDataFrame([], schema)
+    path = sinks.write_rejected_rows(rejected, fresh_dir(spark, "rejected_rows"), names[0], now)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.options(**sinks.CSV_READ).schema(schema).csv(path)
+
+
+def rejection_report_json(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The JSON rejection report of ingesting the newest movement file (none without orphans)."""
+    wh = warehouse(spark, folder, "rejection_report")
+    run = jobs.ingest_movements(wh, _t(spark, folder).movement_feed, now)
+    schema = "total_records bigint, rejected_records bigint, rejection_rate double, timestamp timestamp_ntz"
+    if run is None or run.report_path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(run.report_path)
+
+
+def inventory_report_csv(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The stock status report written as a timestamped CSV and read back, in report order."""
+    wh = warehouse(spark, folder, "inventory_report")
+    schema = "sku string, current_stock bigint, min_stock int, stock_status string"
+    if jobs.inventory_analytics(wh, now) is None:
+        return spark.createDataFrame([], schema)
+    path = f"{wh.reports}/inventory_report_{sinks.stamp(now)}.csv"
+    return spark.read.options(**sinks.CSV_READ).schema(schema).csv(path).orderBy("current_stock", "sku")
+
+
+def history_append(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """The movement history after appending the feed's accepted rows as a new run."""
+    wh = warehouse(spark, folder, "history_append")
+    t = _t(spark, folder)
+    accepted, _ = _accepted_and_orphans(t)
+    wh.store.append(tables.ledger_insert(accepted, wh.ledger(), now), "movements", f"append-{sinks.stamp(now)}")
+    return wh.ledger()
+
+
 # Jobs -------------------------------------------------------------------------
 
 

@@ -19,6 +19,7 @@ from larder.schemas import MOVEMENTS
 from larder.sources.storage import TableStore, exists, modification_time
 
 CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_READ = {"header": "true", "escape": '"', "multiLine": "true"}
 
 
 def stamp(now: datetime) -> str:

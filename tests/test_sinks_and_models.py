@@ -183,3 +183,27 @@ def test_demand_model_matches_least_squares_and_forecasts_held_out_days(spark):
     plan = {r["sku"]: r for r in forecast.reorder_point_forecast(train, cat, history_days=train_days, lead_time_days=horizon).collect()}
     for sku in truth:
         assert plan[sku]["suggested_min_stock"] >= math.ceil(plan[sku]["lead_time_demand"])
+
+
+def test_report_files_read_back_equal_the_reports(spark):
+    from larder.operators import route, validate
+
+    where = data_dir("sf0.001")
+    t = Tables(spark, where)
+    assert [tuple(r) for r in runs.inventory_report_csv(spark, where).collect()] == [
+        tuple(r) for r in analytics.inventory_status(t.movements, t.products).collect()
+    ]
+    _, rejected = validate.split(validate.catalogue_ingest_checks(route.only_newest_file(t.catalogue_feed)))
+    assert rows_of(runs.rejected_rows_csv(spark, where)) == rows_of(rejected)
+    appended = runs.ledger_insert(spark, where)
+    assert rows_of(runs.history_append(spark, where)) == rows_of(t.movements.unionByName(appended))
+
+
+def test_rejection_report_json(spark):
+    where = data_dir("odd")
+    t = Tables(spark, where)
+    from larder.operators import route
+
+    expected = [tuple(r) for r in route.rejection_rate(t.movement_feed, t.products).collect()]
+    got = [tuple(r)[:3] for r in runs.rejection_report_json(spark, where).collect()]
+    assert got == (expected if expected[0][1] else [])
