@@ -177,6 +177,12 @@ MOVEMENT_V1 = Contract(
     ),
 )
 
+# Dead-letter statuses and the reason an orphan is parked with.
+PENDING = "PENDING"
+REPLAYED = "REPLAYED"
+ABANDONED = "ABANDONED"
+UNKNOWN_SKU = "unknown_sku"
+
 # Column limits of the stored tables, in code points.
 PRODUCT_LIMITS = {"sku": 20, "label": 200, "category": 20, "unit": 10, "supplier_id": 50}
 MOVEMENT_LIMITS = {"movement_id": 36, "sku": 20, "movement_type": 10}

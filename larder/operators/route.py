@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.joins import flag_membership, keys_present
 from larder.functions.rows import asc, first_per_key, month_label
+from larder.operators.contracts import PENDING, UNKNOWN_SKU
+from larder.operators.tables import one_movement_per_id
 from larder.operators.validate import (
     catalogue_ingest_checks,
     movement_ingest_checks,
@@ -24,9 +26,6 @@ from larder.operators.validate import (
 )
 from larder.schemas import MOVEMENT_FEED_COLUMNS
 
-PENDING = "PENDING"
-REPLAYED = "REPLAYED"
-UNKNOWN_SKU = "unknown_sku"
 
 
 # Feed files -----------------------------------------------------------------
@@ -238,8 +237,6 @@ FROM dead_letters WHERE status = 'PENDING' GROUP BY sku
 
 def replay_candidates(dead_letters: DataFrame) -> DataFrame:
     """Pending rows reduced to one per movement id, as a replay chooses them."""
-    from larder.operators.tables import one_movement_per_id
-
     rows = pending(dead_letters).filter(F.col("movement_id").isNotNull())
     return one_movement_per_id(rows.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"))
 

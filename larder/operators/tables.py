@@ -19,9 +19,11 @@ from larder.operators.contracts import (
     CATALOGUE_CONTRACTS,
     DEAD_LETTER_LIMITS,
     MOVEMENT_LIMITS,
+    PENDING,
     PRODUCT_LIMITS,
+    REPLAYED,
+    UNKNOWN_SKU,
 )
-from larder.operators.route import PENDING, REPLAYED, UNKNOWN_SKU
 from larder.schemas import DEAD_LETTER_COLUMNS, MOVEMENT_COLUMNS, PRODUCT_COLUMNS
 
 CONTRACT_COLUMNS = ["label", "category", "unit", "min_stock", "supplier_id", "published_at"]

@@ -55,7 +55,7 @@ from larder.sources.sinks import (
 from larder.sources.storage import TableStore, read_run
 
 QUARANTINE = StructType([*MOVEMENT_FEED.fields, StructField("rejection_reason", StringType(), True)])
-STAGES = MOVEMENTS  # any schema: a stage marker is an empty run
+STAGES = StructType([StructField("stage", StringType(), True)])
 
 
 @dataclass

@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from larder.operators import analytics, route, tables, validate
-from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
+from larder.functions.joins import flag_membership
+from larder.operators import analytics, history, route, tables, validate
 from larder.operators.audit import ledger_audit
+from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
 from larder.plans import jobs
-from larder.schemas import CATALOGUE_FEED, MOVEMENTS
+from larder.plans.incremental import refresh_monthly_report
+from larder.schemas import CATALOGUE_FEED, MOVEMENTS, TYPED_MOVEMENT_FEED
 from larder.session import fresh_dir
 from larder.sources import sinks
 from larder.sources.storage import TableStore
 from larder.sources.tables import Tables
+from larder.streaming import jobs as streams
 
 # Default run time of the jobs (after every landed feed file).
 RUN_TIME = datetime(2025, 1, 1, 0, 0, 0)
@@ -269,8 +272,6 @@ def catalogue_upsert(spark: SparkSession, folder: str, now: datetime = RUN_TIME)
 
 def _accepted_and_orphans(t: Tables):
     usable = validate.typed_movements(route.usable_movements(t.movement_feed))
-    from larder.functions.joins import flag_membership
-
     flagged = flag_membership(usable, t.products, "sku", "_known")
     return flagged.filter("_known").drop("_known"), flagged.filter(~F.col("_known")).drop("_known")
 
@@ -324,25 +325,12 @@ def partitioned_ledger_write(spark: SparkSession, folder: str) -> DataFrame:
 def feed_to_typed_history(spark: SparkSession, folder: str) -> DataFrame:
     """Typed copy of the movement feed, converted only when the copy is stale."""
     t = _t(spark, folder)
-    store = TableStore(spark, fresh_dir(spark, "typed_history"), schemas={"typed": validate_typed_schema()})
+    store = TableStore(spark, fresh_dir(spark, "typed_history"), schemas={"typed": TYPED_MOVEMENT_FEED})
     return sinks.convert_if_stale(store, "typed", t.path("movement_feed"), lambda: validate.feed_to_typed_history(t.movement_feed))
 
 
-def validate_typed_schema():
-    from larder.schemas import MOVEMENT_FEED
-    from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
-
-    fields = []
-    for f in MOVEMENT_FEED.fields:
-        dtype = {"quantity": IntegerType(), "occurred_at": TimestampNTZType()}.get(f.name, f.dataType)
-        fields.append(StructField(f.name, dtype, True))
-    return StructType(fields)
-
-
 def incremental_monthly_report(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Monthly report refreshed after an insert, recomputing only the touched months."""
-    from larder.plans.incremental import refresh_monthly_report
-
     t = _t(spark, folder)
     accepted, _ = _accepted_and_orphans(t)
     new_rows = tables.ledger_insert(accepted, t.movements, now)
@@ -439,10 +427,8 @@ def daily_inventory_run(spark: SparkSession, folder: str, now: datetime = RUN_TI
 
 
 def catalogue_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.operators.history import catalogue_change_history as history
-
     t = _t(spark, folder)
-    return history(t.products, t.catalogue_feed)
+    return history.catalogue_change_history(t.products, t.catalogue_feed)
 
 
 # Streams ------------------------------------------------------------------------
@@ -454,56 +440,48 @@ def _stream_setup(spark: SparkSession, folder: str, label: str):
 
 
 def stream_catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_catalogue_upsert as run
-
+    run = streams.stream_catalogue_upsert
     wh, t, ck = _stream_setup(spark, folder, "stream_catalogue_upsert")
     return run(wh, t.path("catalogue_feed"), ck)
 
 
 def stream_late_product_replay(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_late_product_replay as run
-
+    run = streams.stream_late_product_replay
     wh, t, ck = _stream_setup(spark, folder, "stream_late_product_replay")
     return run(wh, t.path("catalogue_feed"), ck)
 
 
 def stream_movement_routing(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_movement_routing as run
-
+    run = streams.stream_movement_routing
     wh, t, ck = _stream_setup(spark, folder, "stream_movement_routing")
     return run(wh, t.path("movement_feed"), ck)
 
 
 def stream_movement_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_movement_quarantine as run
-
+    run = streams.stream_movement_quarantine
     wh, t, ck = _stream_setup(spark, folder, "stream_movement_quarantine")
     return run(spark, t.path("movement_feed"), f"{wh.root}/quarantine", ck)
 
 
 def stream_rejection_rate(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_rejection_rate as run
-
+    run = streams.stream_rejection_rate
     wh, t, ck = _stream_setup(spark, folder, "stream_rejection_rate")
     return run(wh, t.products, t.path("movement_feed"), ck)
 
 
 def stream_inventory_status(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_inventory_status as run
-
+    run = streams.stream_inventory_status
     wh, t, ck = _stream_setup(spark, folder, "stream_inventory_status")
     return run(wh, t.path("movements"), ck)
 
 
 def stream_low_stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_low_stock_alerts as run
-
+    run = streams.stream_low_stock_alerts
     wh, t, ck = _stream_setup(spark, folder, "stream_low_stock_alerts")
     return run(wh, t.path("movements"), ck)
 
 
 def stream_movements_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    from larder.streaming.jobs import stream_movements_by_month as run
-
+    run = streams.stream_movements_by_month
     wh, t, ck = _stream_setup(spark, folder, "stream_movements_by_month")
     return run(wh, t.path("movements"), ck)

@@ -74,6 +74,14 @@ MOVEMENT_FEED = _schema(
     ("occurred_at", StringType()),
 )
 
+# The movement feed with quantity and occurred_at typed.
+TYPED_MOVEMENT_FEED = StructType(
+    [
+        StructField(f.name, {"quantity": IntegerType(), "occurred_at": TimestampNTZType()}.get(f.name, f.dataType), True)
+        for f in MOVEMENT_FEED.fields
+    ]
+)
+
 TABLES = {
     "products": PRODUCTS,
     "movements": MOVEMENTS,
@@ -101,4 +109,5 @@ __all__ = [
     "PRODUCTS",
     "PRODUCT_COLUMNS",
     "TABLES",
+    "TYPED_MOVEMENT_FEED",
 ]
