@@ -42,10 +42,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
 
 
 def month_label(c: str | Column) -> Column:
-    """'yyyy-MM' of a TIMESTAMP_NTZ, with no time-zone shift."""
+    """'yyyy-MM' of a TIMESTAMP_NTZ or DATE, with no time-zone shift."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")
 
 
+def month_start(c: str | Column) -> Column:
+    """First day of the month of a TIMESTAMP_NTZ, as a DATE.
+
+    Grouping on this (4 bytes, no formatting) and labelling only the aggregated
+    rows with ``month_label`` keeps string formatting out of the per-row path.
+    """
+    return F.trunc((F.col(c) if isinstance(c, str) else c).cast("date"), "month")
+
+
 def null_safe_differs(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """True when any pair differs, where null equals null."""
     out = F.lit(False)

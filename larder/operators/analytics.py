@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.rows import month_label
+from larder.functions.rows import month_label, month_start
 
 
 def _stock(movements: DataFrame, name: str = "current_stock") -> DataFrame:
@@ -45,8 +45,9 @@ FROM movements GROUP BY sku ORDER BY current_stock, sku
 def movements_by_month(movements: DataFrame) -> DataFrame:
     """Row count and net quantity per month of occurrence and movement type."""
     return (
-        movements.groupBy(month_label("occurred_at").alias("month"), "movement_type")
+        movements.groupBy(month_start("occurred_at").alias("m"), "movement_type")
         .agg(F.count(F.lit(1)).alias("nb"), F.sum("quantity").cast("bigint").alias("total_qty"))
+        .select(month_label("m").alias("month"), "movement_type", "nb", "total_qty")
         .orderBy("month", "movement_type")
     )
 
@@ -193,10 +194,10 @@ WHERE NOT EXISTS (SELECT 1 FROM movements m WHERE m.sku = p.sku)
 
 def top_moving_skus(movements: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` SKUs with the most movements in each month of occurrence."""
-    per_month = movements.groupBy(month_label("occurred_at").alias("month"), "sku").agg(
+    per_month = movements.groupBy(month_start("occurred_at").alias("m"), "sku").agg(
         F.count(F.lit(1)).alias("n_movements"), F.sum("quantity").cast("bigint").alias("net_qty")
-    )
-    rank = F.row_number().over(Window.partitionBy("month").orderBy(F.desc("n_movements"), "sku"))
+    ).withColumn("month", month_label("m"))
+    rank = F.row_number().over(Window.partitionBy("m").orderBy(F.desc("n_movements"), "sku"))
     return (
         per_month.withColumn("rank_in_month", rank)
         .filter(F.col("rank_in_month") <= top)
@@ -360,9 +361,9 @@ FROM movements m JOIN products p ON p.sku = m.sku WHERE m.occurred_at < p.publis
 
 def approx_active_skus_by_month(movements: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and HyperLogLog++ distinct SKUs per month (relative error ``rsd``)."""
-    return movements.groupBy(month_label("occurred_at").alias("month")).agg(
+    return movements.groupBy(month_start("occurred_at").alias("m")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct("sku", rsd).cast("bigint").alias("approx_skus")
-    )
+    ).select(month_label("m").alias("month"), "n_rows", "approx_skus")
 
 
 def approx_quantity_percentiles(movements: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import flag_membership, keys_present
-from larder.functions.rows import asc, first_per_key, month_label
+from larder.functions.rows import asc, first_per_key, month_label, month_start
 from larder.operators.contracts import PENDING, UNKNOWN_SKU
 from larder.operators.tables import one_movement_per_id
 from larder.operators.validate import (
@@ -137,11 +137,12 @@ def rejection_rate(movement_feed: DataFrame, products: DataFrame) -> DataFrame:
 def late_arrivals_by_month(movement_feed: DataFrame) -> DataFrame:
     """Per file, usable rows whose occurrence month is earlier than the file's landing month."""
     rows = typed_movements(usable_movements(movement_feed))
-    month = month_label("occurred_at")
+    month = month_start("occurred_at")
     return (
-        rows.filter(month < month_label("landed_at"))
-        .groupBy("feed_file", month.alias("month"))
+        rows.filter(month < month_start("landed_at"))
+        .groupBy("feed_file", month.alias("m"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("quantity").cast("bigint").alias("net_qty"))
+        .select("feed_file", month_label("m").alias("month"), "n_rows", "net_qty")
     )
 
 
