@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.joins import flag_membership
-from larder.operators import analytics, history, route, tables, validate
+from larder.operators import analytics, history, route, stockouts, tables, validate
 from larder.operators.audit import ledger_audit
 from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
 from larder.plans import jobs
@@ -123,6 +123,14 @@ def duplicate_movement_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.duplicate_movement_conflicts(t.movements, t.movement_feed)
 
 
+def stockout_days(spark: SparkSession, folder: str) -> DataFrame:
+    return stockouts.stockout_days(_t(spark, folder).movements)
+
+
+def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    return stockouts.inventory_turnover(_t(spark, folder).movements)
+
+
 def reorder_point_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return forecast_reorder_points(t.movements, t.products)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from larder.operators import analytics, route, tables
+from larder.operators import analytics, route, stockouts, tables
 from larder.plans import runs
 from tests.conftest import data_dir
 from tests.helpers import TABLES, duck_rows, rows_of
@@ -36,6 +36,8 @@ CASES = {
     "dead_letter_dedup": (runs.dead_letter_dedup, route.DEAD_LETTER_DEDUP_SQL),
     "mark_replayed": (runs.mark_replayed, tables.MARK_REPLAYED_SQL.format(now=NOW)),
     "ledger_dedup": (runs.ledger_dedup, tables.LEDGER_DEDUP_SQL),
+    "stockout_days": (runs.stockout_days, stockouts.STOCKOUT_DAYS_SQL),
+    "inventory_turnover": (runs.inventory_turnover, stockouts.INVENTORY_TURNOVER_SQL),
 }
 
 
@@ -47,7 +49,9 @@ def test_query_matches_sql(spark, name, folder):
     assert rows_of(query(spark, where)) == duck_rows(where, sql, TABLES)
 
 
-@pytest.mark.parametrize("name", ["inventory_status", "stock_by_sku", "monthly_closing_stock", "pending_stock_delta"])
+@pytest.mark.parametrize(
+    "name", ["inventory_status", "stock_by_sku", "monthly_closing_stock", "pending_stock_delta", "stockout_days", "inventory_turnover"]
+)
 def test_query_matches_sql_at_larger_scale(spark, name):
     query, sql = CASES[name]
     where = data_dir("sf0.01")
