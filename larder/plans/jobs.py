@@ -179,6 +179,7 @@ def ingest_movement_file(
     products: DataFrame | None = None,
     ledger_ids: DataFrame | None = None,
     first_id: int | None = None,
+    parked_ids: DataFrame | None = None,
 ) -> MovementRun:
     """Validate one movement file, append known-product rows, park the orphans.
 
@@ -193,6 +194,7 @@ def ingest_movement_file(
     products = wh.products() if products is None else products
     ledger = wh.ledger() if ledger_ids is None else ledger_ids
     dead_letters = wh.dead_letters()
+    parked_lookup = dead_letters if parked_ids is None else parked_ids
     checked = movement_ingest_checks(rows.select(*MOVEMENT_FEED_COLUMNS))
     flagged = flag_membership(checked, products, "sku", "_known").persist()
     try:
@@ -209,7 +211,7 @@ def ingest_movement_file(
         parked = routed.filter(~F.col("_known"))
         start = next_dead_letter_id(dead_letters) if first_id is None else first_id
         store.append(ledger_insert(accepted, ledger, now, total - orphans), "movements", run_key)
-        store.append(dead_letter_enqueue(parked, dead_letters, now, start, orphans), "dead_letters", run_key)
+        store.append(dead_letter_enqueue(parked, parked_lookup, now, start, orphans), "dead_letters", run_key)
         report = None
         if orphans:
             rate = flagged.filter("is_valid").agg(
@@ -315,9 +317,9 @@ def movement_backfill(wh: Warehouse, movement_feed: DataFrame, prefix: str = "mo
     """Ingest every landed movement file in landing order; the rows appended to the ledger.
 
     The feed is first staged partitioned by file, so each run reads only its
-    own file. The ledger's ids that the feed mentions are found once, with one
-    scan of the ledger; each run then checks against that set plus the runs
-    appended before it, never the whole ledger again.
+    own file. The ledger's and dead letters' ids that the feed mentions are
+    found once, with one scan of each; each run then checks against those sets
+    plus the runs appended before it, never the whole tables again.
     """
     store, spark = wh.store, wh.spark
     feed = movement_feed.select(*MOVEMENT_FEED_COLUMNS)
@@ -329,18 +331,22 @@ def movement_backfill(wh: Warehouse, movement_feed: DataFrame, prefix: str = "mo
         by_file = feed.sortWithinPartitions("feed_file")
         store.snapshot_partitioned(by_file, "staged_movement_feed", staged_key, ["feed_file"])
     staged = read_run(store, "staged_movement_feed", staged_key)
-    ids_key = f"{prefix}-ledger-ids"
+    ids_key, parked_key = f"{prefix}-ledger-ids", f"{prefix}-parked-ids"
     if not store.has_run("ledger_ids", ids_key):
         store.snapshot(keys_present(wh.ledger(), feed, "movement_id"), "ledger_ids", ids_key)
+    if not store.has_run("ledger_ids", parked_key):
+        store.snapshot(keys_present(wh.dead_letters(), feed, "movement_id"), "ledger_ids", parked_key)
     stored_ids = read_run(store, "ledger_ids", ids_key)
+    parked_before = read_run(store, "ledger_ids", parked_key)
     products = wh.products().persist()
     next_id = next_dead_letter_id(wh.dead_letters())
     for i, (name, landed_at) in enumerate(files):
         key = f"{prefix}-{i:06d}-{name}"
         appended_ids = store.read_runs("movements", prefix).select("movement_id")
+        parked_ids = parked_before.unionByName(store.read_runs("dead_letters", prefix).select("movement_id"))
         ledger_ids = stored_ids.unionByName(appended_ids)
         rows = staged.filter(F.col("feed_file") == name)
-        ingest_movement_file(wh, rows, name, landed_at, key, products, ledger_ids, next_id)
+        ingest_movement_file(wh, rows, name, landed_at, key, products, ledger_ids, next_id, parked_ids)
         top = read_run(store, "dead_letters", key).agg(F.max("id")).collect()[0][0]
         if top is not None:
             next_id = max(next_id, int(top) + 1)
