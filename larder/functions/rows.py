@@ -19,9 +19,10 @@ def asc_nulls_last(c: str | Column) -> list[Column]:
 
 
 def desc_timestamp(c: str | Column) -> list[Column]:
-    """Newest first, nulls last, for a timestamp column."""
+    """Newest first, nulls last, for a TIMESTAMP_NTZ column (no time-zone conversion)."""
     column = F.col(c) if isinstance(c, str) else c
-    return [column.isNull(), -F.unix_micros(column.cast("timestamp"))]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return [column.isNull(), -F.timestamp_diff("MICROSECOND", epoch, column)]
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -41,6 +42,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return picked.select(*keys, *[F.col("_pick._row")[c].alias(c) for c in payload]).select(*df.columns)
 
 
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive datetime, independent of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_label(c: str | Column) -> Column:
     """'yyyy-MM' of a TIMESTAMP_NTZ or DATE, with no time-zone shift."""
     return F.date_format(F.col(c) if isinstance(c, str) else c, "yyyy-MM")

@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.rows import month_label, month_start
+from larder.functions.rows import month_label, month_start, ntz_literal
 
 
 def _stock(movements: DataFrame, name: str = "current_stock") -> DataFrame:
@@ -270,7 +270,7 @@ STOCK_AS_OF = datetime(2024, 7, 1)
 
 def stock_as_of(movements: DataFrame, as_of: datetime = STOCK_AS_OF) -> DataFrame:
     """Stock per SKU at ``as_of``, by occurrence time and by ledger insertion time."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     by_occurrence = F.col("occurred_at") <= at
     as_recorded = F.coalesce(F.col("inserted_at") <= at, F.lit(False))
     return (

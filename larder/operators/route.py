@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import flag_membership, keys_present
-from larder.functions.rows import asc, first_per_key, month_label, month_start
+from larder.functions.rows import asc, first_per_key, month_label, month_start, ntz_literal
 from larder.operators.contracts import PENDING, UNKNOWN_SKU
 from larder.operators.tables import one_movement_per_id
 from larder.operators.validate import (
@@ -220,7 +220,7 @@ FROM dead_letters WHERE status = 'PENDING'
 
 def dead_letter_aging(dead_letters: DataFrame, now: datetime) -> DataFrame:
     """Per SKU: pending rows, the oldest parking time, and whole days waited since."""
-    at = F.lit(now).cast("timestamp_ntz")
+    at = ntz_literal(now)
     aged = pending(dead_letters).groupBy("sku").agg(
         F.count(F.lit(1)).alias("n_pending"), F.min("rejected_at").alias("oldest_rejected_at")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import keys_present
-from larder.functions.rows import asc, asc_nulls_last, desc_timestamp, first_per_key
+from larder.functions.rows import asc, asc_nulls_last, desc_timestamp, first_per_key, ntz_literal
 from larder.operators.contracts import (
     CATALOGUE_CONTRACTS,
     DEAD_LETTER_LIMITS,
@@ -30,7 +30,7 @@ CONTRACT_COLUMNS = ["label", "category", "unit", "min_stock", "supplier_id", "pu
 
 
 def _now(now: datetime):
-    return F.lit(now).cast("timestamp_ntz")
+    return ntz_literal(now)
 
 
 # Catalogue ----------------------------------------------------------------

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.rows import month_label
+from larder.functions.rows import month_label, ntz_literal
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.schemas import MOVEMENTS
@@ -50,7 +50,7 @@ def write_rejected_rows(
 
 def write_json_report(report: DataFrame, path: str, now: datetime) -> str:
     """A one-row aggregate plus its ``timestamp`` as a JSON folder."""
-    report.withColumn("timestamp", F.lit(now).cast("timestamp_ntz")).coalesce(1).write.mode("errorifexists").json(path)
+    report.withColumn("timestamp", ntz_literal(now)).coalesce(1).write.mode("errorifexists").json(path)
     return path
 
 
