@@ -28,6 +28,7 @@ from larder.operators.tables import (
     replayable,
 )
 from larder.operators.analytics import inventory_status
+from larder.operators.contracts import PENDING
 from larder.operators.validate import (
     align_to_storage,
     catalogue_ingest_checks,
@@ -113,11 +114,14 @@ class CatalogueRun:
 
 
 def ingest_catalogue_file(wh: Warehouse, rows: DataFrame, feed_file: str, now: datetime, run_key: str) -> CatalogueRun:
-    """Validate one file's rows by version, upsert the catalogue, publish its snapshot."""
+    """Validate one file's rows by version, upsert the catalogue, publish its snapshot.
+
+    A run whose key already completed is not repeated: the current catalogue is
+    returned with zero counts.
+    """
     store = wh.store
     if store.has_run("products", run_key):
-        counts = (0, 0)
-        return CatalogueRun(*counts, False, wh.products())
+        return CatalogueRun(0, 0, False, wh.products())
     checked = catalogue_ingest_checks(rows.select(*CATALOGUE_FEED_COLUMNS)).persist()
     try:
         valid, rejected = split(checked)
@@ -186,7 +190,8 @@ def ingest_movement_file(
     Invalid rows go to the quarantine with their reasons; orphans become
     PENDING dead letters once per movement id; accepted rows are appended to
     the ledger as one run. ``ledger_ids`` may replace the ledger for the
-    already-stored test (a backfill passes a pre-reduced id set).
+    already-stored test and ``parked_ids`` the dead letters for the
+    already-parked test (a backfill passes pre-reduced id sets).
     """
     store = wh.store
     if store.has_run("movements", run_key) and store.has_run("dead_letters", run_key):
@@ -211,7 +216,6 @@ def ingest_movement_file(
         parked = routed.filter(~F.col("_known"))
         start = next_dead_letter_id(dead_letters) if first_id is None else first_id
         store.append(ledger_insert(accepted, ledger, now, total - orphans), "movements", run_key)
-        store.append(dead_letter_enqueue(parked, parked_lookup, now, start, orphans), "dead_letters", run_key)
         report = None
         if orphans:
             rate = flagged.filter("is_valid").agg(
@@ -220,6 +224,8 @@ def ingest_movement_file(
             rate = rate.withColumn("rejection_rate", F.col("rejected_records").cast("double") / F.col("total_records"))
             stem = feed_file.rsplit(".", 1)[0]
             report = write_json_report(rate, f"{wh.reports}/rejection_report_{stem}_{stamp(now)}.json", now)
+        # Last, so that a completed run implies every other output is written.
+        store.append(dead_letter_enqueue(parked, parked_lookup, now, start, orphans), "dead_letters", run_key)
     finally:
         flagged.unpersist()
     return MovementRun(read_run(store, "movements", run_key), total, orphans, invalid, report)
@@ -269,7 +275,7 @@ def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) ->
     dead_letters, products, ledger = wh.dead_letters(), wh.products(), wh.ledger()
     known = products.select("sku").distinct().persist()
     try:
-        counts = flag_membership(dead_letters.filter(F.col("status") == "PENDING"), known, "sku", "_k").agg(
+        counts = flag_membership(dead_letters.filter(F.col("status") == PENDING), known, "sku", "_k").agg(
             F.count_if("_k").alias("replayable"), F.count_if(~F.col("_k")).alias("still")
         ).collect()[0]
         store.append(replay_rows(dead_letters, known, ledger, now), "movements", run_key)

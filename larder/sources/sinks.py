@@ -6,15 +6,15 @@ Every writer takes its target folder from the caller and writes a new folder
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from larder.functions.rows import month_label, ntz_literal
 from pyspark.sql.types import StringType, StructField, StructType
 
+from larder.functions.rows import month_label, ntz_literal
 from larder.schemas import MOVEMENTS
 from larder.sources.storage import TableStore, exists, modification_time
 
@@ -30,11 +30,28 @@ def has_rows(df: DataFrame) -> bool:
     return df.limit(1).count() > 0
 
 
-def write_csv(df: DataFrame, path: str) -> str:
-    df.write.options(**CSV_WRITE).mode("errorifexists").csv(path)
+def _target(spark: SparkSession, path: str) -> str | None:
+    """Where to write a report: None when a complete one is already there.
+
+    A report folder left incomplete by a failed attempt is not touched; the
+    retry writes a sibling folder instead.
+    """
+    if exists(spark, f"{path}/_SUCCESS"):
+        return None
+    if exists(spark, path):
+        stem, dot, ext = path.rpartition(".")
+        return f"{stem}-retry-{uuid.uuid4().hex[:8]}.{ext}" if dot else f"{path}-retry-{uuid.uuid4().hex[:8]}"
     return path
 
 
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write a CSV report folder once; a complete one is kept as it is."""
+    target = _target(df.sparkSession, path)
+    if target is not None:
+        df.write.options(**CSV_WRITE).mode("errorifexists").csv(target)
+    return target or path
+
+
 def write_rejected_rows(
     rejected: DataFrame, folder: str, feed_file: str, now: datetime, known: bool = False
 ) -> str | None:
@@ -49,9 +66,11 @@ def write_rejected_rows(
 
 
 def write_json_report(report: DataFrame, path: str, now: datetime) -> str:
-    """A one-row aggregate plus its ``timestamp`` as a JSON folder."""
-    report.withColumn("timestamp", ntz_literal(now)).coalesce(1).write.mode("errorifexists").json(path)
-    return path
+    """A one-row aggregate plus its ``timestamp`` as a JSON folder, written once."""
+    target = _target(report.sparkSession, path)
+    if target is not None:
+        report.withColumn("timestamp", ntz_literal(now)).coalesce(1).write.mode("errorifexists").json(target)
+    return target or path
 
 
 def write_inventory_report(report: DataFrame, folder: str, now: datetime) -> str:
