@@ -181,6 +181,13 @@ FROM dead_letters
 """
 
 
+def replayed_versions(dead_letters: DataFrame, products: DataFrame, now: datetime) -> DataFrame:
+    """Only the dead letters a replay changes, in their new REPLAYED version."""
+    return replayable(dead_letters, products).withColumns(
+        {"status": F.lit(REPLAYED), "rejected_at": _now(now)}
+    ).select(*DEAD_LETTER_COLUMNS)
+
+
 def replay_rows(dead_letters: DataFrame, products: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
     """Ledger rows a replay appends: one per replayable movement id not yet stored."""
     rows = replayable(dead_letters, products).filter(F.col("movement_id").isNotNull())

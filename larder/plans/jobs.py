@@ -22,8 +22,8 @@ from larder.operators.tables import (
     catalogue_upsert,
     dead_letter_enqueue,
     ledger_insert,
-    mark_replayed,
     next_dead_letter_id,
+    replayed_versions,
     replay_rows,
     replayable,
 )
@@ -82,6 +82,7 @@ class Warehouse:
                 "staged_movement_feed": MOVEMENT_FEED,
                 "ledger_ids": StructType([MOVEMENTS["movement_id"]]),
             },
+            keys={"dead_letters": "id"},
         )
 
     @property
@@ -268,7 +269,8 @@ def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) ->
     """Move pending dead letters whose product is now known into the ledger.
 
     The ledger is written first and the dead-letter statuses second; both are
-    keyed by the run, so a retry after a failure between them converges.
+    keyed by the run, so a retry after a failure between them converges. Only
+    the replayed dead letters are written, as an update run.
     """
     run_key = run_key or f"replay-{stamp(now)}"
     store = wh.store
@@ -279,7 +281,7 @@ def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) ->
             F.count_if("_k").alias("replayable"), F.count_if(~F.col("_k")).alias("still")
         ).collect()[0]
         store.append(replay_rows(dead_letters, known, ledger, now), "movements", run_key)
-        store.snapshot(mark_replayed(dead_letters, known, now), "dead_letters", run_key)
+        store.update(replayed_versions(dead_letters, known, now), "dead_letters", run_key)
     finally:
         known.unpersist()
     return ReplayRun(read_run(store, "movements", run_key), int(counts["replayable"]), int(counts["still"]))

@@ -2,9 +2,12 @@
 
 A table is a folder of runs named ``<seq>__<kind>__<key>__<nonce>``. A run is
 complete once it holds ``_SUCCESS``; incomplete runs are ignored, never
-deleted. A ``snapshot`` run replaces everything before it and an ``append``
-run adds rows, so a reader takes the newest complete snapshot (or the table's
-base, a path given by the caller) plus the appends after it. Nothing is ever
+deleted. A ``snapshot`` run replaces everything before it, an ``append`` run
+adds rows, and an ``update`` run holds new versions of rows of a keyed table.
+A reader takes the newest complete snapshot (or the table's base, a path given
+by the caller), adds the appends after it, and swaps in the latest update of
+each key: one anti join against the update keys, so changing a few rows of a
+large table costs those rows, not a rewrite. Nothing is ever
 written over a path being read. A run key lets a retried job see that its
 work is already done and skip it, which makes every writer idempotent.
 """
@@ -17,10 +20,14 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.functions.rows import first_per_key
+
 SNAPSHOT = "snapshot"
 APPEND = "append"
+UPDATE = "update"
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -74,6 +81,7 @@ class TableStore:
     root: str
     bases: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
+    keys: dict[str, str] = field(default_factory=dict)
 
     def folder(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -121,9 +129,17 @@ class TableStore:
         paths = [self.run_path(table, r) for r in tail if r.kind == APPEND]
         if paths:
             parts.append(self._read(table, paths[0]) if len(paths) == 1 else self._read_many(table, paths))
-        if not parts:
-            return self._empty(table)
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else self._empty(table)
+        updates = [r for r in tail if r.kind == UPDATE]
+        if not updates:
+            return rows
+        key = self.keys[table]
+        versions = reduce(
+            lambda a, b: a.unionByName(b),
+            [self._read(table, self.run_path(table, r)).withColumn("_seq", F.lit(-r.seq)) for r in updates],
+        )
+        latest = first_per_key(versions, [key], [F.col("_seq")]).drop("_seq")
+        return rows.join(latest.select(key), key, "left_anti").unionByName(latest).select(*rows.columns)
 
     def _read_many(self, table: str, paths: list[str]) -> DataFrame:
         schema = self.schemas.get(table)
@@ -163,6 +179,12 @@ class TableStore:
     def snapshot_partitioned(self, df: DataFrame, table: str, key: str, columns: list[str]) -> str | None:
         return self.write(df, table, SNAPSHOT, key, columns)
 
+    def update(self, df: DataFrame, table: str, key: str) -> str | None:
+        """New versions of existing rows of a keyed table (see ``keys``)."""
+        if table not in self.keys:
+            raise ValueError(f"{table} has no key for updates")
+        return self.write(df, table, UPDATE, key)
+
     def append(self, df: DataFrame, table: str, key: str) -> str | None:
         return self.write(df, table, APPEND, key)
 

@@ -142,3 +142,18 @@ def test_backfills_and_daily_run(spark, folder):
     expected = sorted((k, v, products[k]["min_stock"], status(v, products[k]["min_stock"])) for k, v in stock.items())
     got_status = sorted(tuple(r) for r in runs.daily_inventory_run(spark, data_dir(folder)).collect())
     assert got_status == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_late_product_replay(spark, folder):
+    t, d = load(spark, folder)
+    products, ledger_ids, parked = d["products"], {r["movement_id"] for r in d["movements"]}, d["dead_letters"]
+    appended_all = []
+    for name, landed_at in simulate.files_in_order(d["catalogue_feed"]):
+        rows = [r for r in d["catalogue_feed"] if r["feed_file"] == name]
+        products = simulate.upsert(products, simulate.accepted_catalogue(rows), landed_at)
+        appended, parked = simulate.replay(parked, products, ledger_ids, landed_at)
+        appended_all += appended
+        ledger_ids |= {r["movement_id"] for r in appended}
+    got = [r.asDict() for r in runs.stream_late_product_replay(spark, data_dir(folder)).collect()]
+    assert as_rows(got, LEDGER_COLS) == as_rows(appended_all, LEDGER_COLS)
