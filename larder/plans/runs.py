@@ -25,7 +25,7 @@ from larder.plans import jobs
 from larder.plans.incremental import refresh_monthly_report
 from larder.schemas import CATALOGUE_FEED, MOVEMENTS, TYPED_MOVEMENT_FEED
 from larder.session import fresh_dir
-from larder.sources import sinks
+from larder.sources import sinks, storage
 from larder.sources.storage import TableStore
 from larder.sources.tables import Tables
 from larder.streaming import jobs as streams
@@ -284,17 +284,30 @@ def _accepted_and_orphans(t: Tables):
     return flagged.filter("_known").drop("_known"), flagged.filter(~F.col("_known")).drop("_known")
 
 
-def ledger_insert(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
-    t = _t(spark, folder)
+def insert_accepted(wh: jobs.Warehouse, t: Tables, now: datetime, key: str) -> DataFrame:
+    """Append the feed's accepted rows that the ledger lacks as one run; the run's rows."""
     accepted, _ = _accepted_and_orphans(t)
-    return tables.ledger_insert(accepted, t.movements, now)
+    wh.store.append(tables.ledger_insert(accepted, wh.ledger(), now), "movements", key)
+    return storage.read_run(wh.store, "movements", key)
 
 
-def dead_letter_enqueue(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
-    t = _t(spark, folder)
+def enqueue_orphans(wh: jobs.Warehouse, t: Tables, now: datetime, key: str) -> DataFrame:
+    """Append the feed's orphans not yet parked as one dead-letter run; the run's rows."""
     _, orphans = _accepted_and_orphans(t)
-    first = tables.next_dead_letter_id(t.dead_letters)
-    return tables.dead_letter_enqueue(orphans, t.dead_letters, now, first)
+    parked = wh.dead_letters()
+    first = tables.next_dead_letter_id(parked)
+    wh.store.append(tables.dead_letter_enqueue(orphans, parked, now, first), "dead_letters", key)
+    return storage.read_run(wh.store, "dead_letters", key)
+
+
+def ledger_insert(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Rows the feed adds to the ledger, appended as one run and read back."""
+    return insert_accepted(warehouse(spark, folder, "ledger_insert"), _t(spark, folder), now, "insert")
+
+
+def dead_letter_enqueue(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """New PENDING dead letters for the feed's orphans, appended as one run and read back."""
+    return enqueue_orphans(warehouse(spark, folder, "dead_letter_enqueue"), _t(spark, folder), now, "enqueue")
 
 
 def ledger_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,9 +400,7 @@ def inventory_report_csv(spark: SparkSession, folder: str, now: datetime = RUN_T
 def history_append(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """The movement history after appending the feed's accepted rows as a new run."""
     wh = warehouse(spark, folder, "history_append")
-    t = _t(spark, folder)
-    accepted, _ = _accepted_and_orphans(t)
-    wh.store.append(tables.ledger_insert(accepted, wh.ledger(), now), "movements", f"append-{sinks.stamp(now)}")
+    insert_accepted(wh, _t(spark, folder), now, f"append-{sinks.stamp(now)}")
     return wh.ledger()
 
 

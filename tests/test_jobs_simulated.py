@@ -157,3 +157,17 @@ def test_stream_late_product_replay(spark, folder):
         ledger_ids |= {r["movement_id"] for r in appended}
     got = [r.asDict() for r in runs.stream_late_product_replay(spark, data_dir(folder)).collect()]
     assert as_rows(got, LEDGER_COLS) == as_rows(appended_all, LEDGER_COLS)
+
+
+def test_insert_and_enqueue_append_once(spark, scratch):
+    from larder.sources.tables import Tables as T
+
+    where = data_dir("sf0.001")
+    t = T(spark, where)
+    wh = jobs.Warehouse(spark, os.path.join(scratch, "wh"), {n: t.path(n) for n in ("products", "movements", "dead_letters")})
+    first = runs.insert_accepted(wh, t, NOW, "one").count()
+    parked = runs.enqueue_orphans(wh, t, NOW, "one").count()
+    assert runs.insert_accepted(wh, t, NOW, "two").count() == 0
+    assert runs.enqueue_orphans(wh, t, NOW, "two").count() == 0
+    assert wh.ledger().count() == t.movements.count() + first
+    assert wh.dead_letters().count() == t.dead_letters.count() + parked
