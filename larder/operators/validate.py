@@ -26,8 +26,6 @@ from larder.operators.contracts import (
 )
 from larder.schemas import CATALOGUE_FEED_COLUMNS, MOVEMENT_FEED_COLUMNS
 
-FAILURES = "_failures"
-
 # Built expressions, keyed by what they depend on: the session, the contract,
 # the limits and which contract columns the input has. Building one costs
 # thousands of JVM calls; a backfill or stream reuses it for every file.
@@ -58,16 +56,6 @@ def _value(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def _failure(name: str, message: Column) -> Column:
-    return F.when(message.isNotNull(), F.struct(F.lit(name).alias("field"), message.alias("message")))
-
-
-def _compact(entries: list[Column]) -> Column:
-    if not entries:
-        return F.array().cast("array<struct<field:string,message:string>>")
-    return F.array_compact(F.array(*entries))
-
-
 def _field_ok(f, value: Column) -> Column:
     checks = [r.ok(value) for r in f.rules]
     passed = checks[0] if checks else F.lit(True)
@@ -122,80 +110,80 @@ def passes(
     return _cached("ok", df, contract, limits, build)
 
 
-def failures_of(
-    df: DataFrame,
-    contract: Contract | VersionedContract,
-    limits: Mapping[str, int] | None = None,
-) -> Column:
-    """The row's failures array, (field, message) in field order."""
+# Failure messages ------------------------------------------------------------
+#
+# Each check yields a (field, message) pair whose message is null when the
+# check passes. Reasons join the non-null messages with ``concat_ws`` and the
+# failing field list is a plain array, so every expression stays inside
+# whole-stage code generation (no lambda array functions).
 
-    def build() -> Column:
-        if isinstance(contract, VersionedContract):
-            failures = versioned_failures(df, contract)
-        else:
-            failures = contract_failures(df, contract)
-        return F.concat(failures, limit_failures(df, limits)) if limits else failures
 
-    return _cached("failures", df, contract, limits, build)
+Messages = list[tuple[str, Column]]
 
 
-def contract_failures(df: DataFrame, contract: Contract) -> Column:
-    """Failures of one contract: every failing field, then cross-field checks."""
-    entries = []
+def contract_messages(df: DataFrame, contract: Contract) -> Messages:
+    """Every field's failure message, then the cross-field checks (only once all fields pass)."""
+    out: Messages = []
     for f in contract.fields:
         value = _value(df, f.name)
         rule_message = F.coalesce(
             *[F.when(~r.ok(value), F.lit(r.message)) for r in f.rules], F.lit(None).cast("string")
         )
         missing = F.lit("required") if f.required else F.lit(None).cast("string")
-        entries.append(_failure(f.name, F.when(value.isNull(), missing).otherwise(rule_message)))
-    field_failures = _compact(entries)
-    if not contract.checks:
-        return field_failures
-    typed = {f.name: f.typed(_value(df, f.name)) for f in contract.fields}
-    checks = _compact([_failure(c.field, F.when(~F.coalesce(c.ok(typed), F.lit(False)), F.lit(c.message))) for c in contract.checks])
-    return F.when(F.size(field_failures) == 0, checks).otherwise(field_failures)
+        out.append((f.name, F.when(value.isNull(), missing).otherwise(rule_message)))
+    if contract.checks:
+        fields_ok = _all([_field_ok(f, _value(df, f.name)) for f in contract.fields])
+        typed = {f.name: f.typed(_value(df, f.name)) for f in contract.fields}
+        for c in contract.checks:
+            failed = fields_ok & ~F.coalesce(c.ok(typed), F.lit(False))
+            out.append((c.field, F.when(failed, F.lit(c.message))))
+    return out
+
 
+def limit_messages(df: DataFrame, limits: Mapping[str, int] | None) -> Messages:
+    return [
+        (name, F.when(F.char_length(_value(df, name)) > n, F.lit(f"longer than {n} characters")))
+        for name, n in (limits or {}).items()
+    ]
 
-def versioned_failures(df: DataFrame, contracts: VersionedContract) -> Column:
-    """Failures under the contract the row's own version names; others fail the version."""
+
+def _joined(messages: Messages) -> Column:
+    text = F.concat_ws("; ", *[F.concat(F.lit(f"{name}: "), m) for name, m in messages])
+    return F.when(text != "", text)
+
+
+def _names(messages: Messages) -> Column:
+    """Failing field names in field order, one per field; passing fields are null."""
+    by_field: dict[str, list[Column]] = {}
+    for name, m in messages:
+        by_field.setdefault(name, []).append(m)
+    return F.array(*[F.when(F.coalesce(*ms).isNotNull(), F.lit(name)) for name, ms in by_field.items()])
+
+
+def _by_version(df: DataFrame, contracts: VersionedContract, limits, render) -> Column:
     version = _value(df, contracts.version_field)
+    extra = limit_messages(df, limits)
     out = None
     for text, contract in sorted(contracts.versions.items()):
-        branch = contract_failures(df, contract)
+        branch = render(contract_messages(df, contract) + extra)
         out = F.when(version == text, branch) if out is None else out.when(version == text, branch)
-    unknown = F.array(_failure(contracts.version_field, F.lit("unknown version")))
-    return out.otherwise(unknown)
-
+    return out.otherwise(render([(contracts.version_field, F.lit("unknown version"))] + extra))
 
-def limit_failures(df: DataFrame, limits: Mapping[str, int]) -> Column:
-    return _compact(
-        [
-            _failure(name, F.when(F.char_length(_value(df, name)) > n, F.lit(f"longer than {n} characters")))
-            for name, n in limits.items()
-        ]
-    )
 
-
-def reason_text(failures: Column) -> Column:
-    joined = F.array_join(F.transform(failures, lambda x: F.concat(x["field"], F.lit(": "), x["message"])), "; ")
-    return F.when(F.size(failures) > 0, joined)
+def _render(df: DataFrame, contract, limits, render) -> Column:
+    if isinstance(contract, VersionedContract):
+        return _by_version(df, contract, limits, render)
+    return render(contract_messages(df, contract) + limit_messages(df, limits))
 
 
-def with_failures(
-    df: DataFrame,
-    contract: Contract | VersionedContract,
-    limits: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """Add the internal failures array column."""
-    return df.withColumn(FAILURES, failures_of(df, contract, limits))
+def reason(df: DataFrame, contract: Contract | VersionedContract, limits: Mapping[str, int] | None = None) -> Column:
+    """``field: message`` for every failing field, joined with '; '; null when none fail."""
+    return _cached("reason", df, contract, limits, lambda: _render(df, contract, limits, _joined))
 
 
-def finish(df: DataFrame) -> DataFrame:
-    """Turn the failures array into ``is_valid`` and ``rejection_reason``."""
-    return df.withColumns(
-        {"is_valid": F.size(FAILURES) == 0, "rejection_reason": reason_text(F.col(FAILURES))}
-    ).drop(FAILURES)
+def failing_fields(df: DataFrame, contract: Contract | VersionedContract, limits: Mapping[str, int] | None = None) -> Column:
+    """Array of failing field names (nulls for passing fields)."""
+    return _cached("fields", df, contract, limits, lambda: _render(df, contract, limits, _names))
 
 
 def validate(
@@ -210,8 +198,7 @@ def validate(
     prune the reason computation away.
     """
     ok = passes(df, contract, limits)
-    reason = _cached("reason", df, contract, limits, lambda: F.when(~ok, reason_text(failures_of(df, contract, limits))))
-    return df.withColumns({"is_valid": ok, "rejection_reason": reason})
+    return df.withColumns({"is_valid": ok, "rejection_reason": F.when(~ok, reason(df, contract, limits))})
 
 
 def split(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -307,10 +294,8 @@ def movement_rule_violations(feed: DataFrame) -> DataFrame:
 
 
 def failed_fields(df: DataFrame, contract: Contract | VersionedContract) -> DataFrame:
-    """Input rows plus ``failed_fields``: the distinct names of failing fields."""
-    return with_failures(df, contract).withColumn(
-        "failed_fields", F.array_distinct(F.transform(F.col(FAILURES), lambda x: x["field"]))
-    ).drop(FAILURES)
+    """Input rows plus ``failed_fields``: failing field names (null entries for passing fields)."""
+    return df.withColumn("failed_fields", failing_fields(df, contract))
 
 
 def feed_rejection_summary(catalogue_feed: DataFrame, movement_feed: DataFrame) -> DataFrame:
@@ -321,6 +306,7 @@ def feed_rejection_summary(catalogue_feed: DataFrame, movement_feed: DataFrame)
         per_file = rows.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rows"))
         failed = (
             rows.select("feed_file", F.explode("failed_fields").alias("field"))
+            .filter(F.col("field").isNotNull())
             .groupBy("feed_file", "field")
             .agg(F.count(F.lit(1)).alias("n_failed"))
         )
