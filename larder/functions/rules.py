@@ -49,7 +49,7 @@ def one_of(c: Column | str, values: Iterable[str]) -> Column:
 def integer_text_value(c: Column | str) -> Column:
     """The 32-bit integer written by the text, or null when it is not integer text."""
     text = _col(c)
-    digits = F.regexp_replace(text, r"\.0\z", "")
+    digits = F.when(text.endswith(".0"), text.substr(F.lit(1), F.length(text) - 2)).otherwise(text)
     return F.when(text.rlike(INTEGER_TEXT), digits.try_cast("int"))
 
 
@@ -67,15 +67,20 @@ def iso_datetime_value(c: Column | str) -> Column:
     """
     text = _col(c)
     ok = text.rlike(ISO_DATETIME)
-    # The wall-clock part parses with a cast (which takes 'T' or a space).
-    local = F.regexp_replace(text, r"(Z|[+-][0-9]{2}:[0-9]{2})\z", "").try_cast("timestamp_ntz")
-    offset = F.regexp_extract(text, r"([+-][0-9]{2}):([0-9]{2})\z", 0)
-    hours = F.substring(offset, 2, 2).cast("int")
-    minutes = F.substring(offset, 5, 2).cast("int")
-    has_offset = offset != F.lit("")
-    offset_ok = ~has_offset | ((hours <= 23) & (minutes <= 59))
-    sign = F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
-    offset_minutes = F.when(has_offset, (hours * 60 + minutes) * sign).otherwise(0)
+    # Once the shape matches, the offset is the trailing 'Z' or the last six
+    # characters when they start with a sign (the time part never has one
+    # there), so plain string functions cut the text without another regex.
+    size = F.length(text)
+    tail = F.substring(text, -6, 6)
+    signed = F.substring(tail, 1, 1).isin("+", "-")
+    zulu = F.substring(text, -1, 1) == "Z"
+    local_text = F.when(zulu, text.substr(F.lit(1), size - 1)).when(signed, text.substr(F.lit(1), size - 6)).otherwise(text)
+    local = local_text.try_cast("timestamp_ntz")
+    hours = F.substring(tail, 2, 2).try_cast("int")
+    minutes = F.substring(tail, 5, 2).try_cast("int")
+    offset_ok = ~signed | ((hours <= 23) & (minutes <= 59))
+    sign = F.when(F.substring(tail, 1, 1) == "-", -1).otherwise(1)
+    offset_minutes = F.when(signed, (hours * 60 + minutes) * sign).otherwise(0)
     shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(ok & offset_ok, shifted)
 
