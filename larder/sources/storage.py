@@ -179,6 +179,14 @@ class TableStore:
     def snapshot_partitioned(self, df: DataFrame, table: str, key: str, columns: list[str]) -> str | None:
         return self.write(df, table, SNAPSHOT, key, columns)
 
+    def compact(self, table: str, key: str) -> str | None:
+        """Fold the appends and updates into one snapshot of the current table.
+
+        The snapshot is written to a new run folder from the runs it replaces,
+        which stay on disk untouched; readers switch once it is complete.
+        """
+        return self.snapshot(self.read(table), table, key)
+
     def update(self, df: DataFrame, table: str, key: str) -> str | None:
         """New versions of existing rows of a keyed table (see ``keys``)."""
         if table not in self.keys:
