@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from math import ceil
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,9 @@ from larder.llm.shared import materialise, number_within
 
 CAPACITY = 4096
 #: Words a Python worker remembers the token ids of.
-REMEMBERED = 700_000
+REMEMBERED = 1_200_000
+#: Letters, then marks that no letters join; \u03a3 has two lower-case forms.
+PUNCTUATED = re.compile(r"([^\W\d_]+)([.,;:!?*%&$#|]*)")
 #: Fillings compared for one sequence, and steps of one search before the best plan so far is kept.
 FILLINGS = 24
 STEPS = 50_000
@@ -25,10 +29,25 @@ Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
 
 
+def parts_of(word: str) -> tuple[str, ...]:
+    """The word in lower case and the punctuation after it, which are tokenized apart.
+
+    Words of another shape stay whole: lower case or a cut could change their ids.
+    """
+    match = PUNCTUATED.fullmatch(word)
+    if not match:
+        return (word,)
+    letters, marks = match.groups()
+    lower = letters.lower()
+    letters = lower if len(lower) == len(letters) and "\u03a3" not in letters else letters
+    return (letters, marks) if marks else (letters,)
+
+
 class WordTokenizer:
     """A tokenizer that looks up words it has met before.
 
-    For tokenizers that split at white space and drop it: a text's ids are its words' ids.
+    For tokenizers that ignore case, split at white space, which they drop, and between letters
+    and punctuation: a text's ids are then those of its words, one after another.
     """
 
     def __init__(self, path: str):
@@ -40,15 +59,17 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {word for words in split for word in words}.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
+        every = set().union(*split)
+        if len(self.known) + len(every) > REMEMBERED:
             self.known.clear()
-            new = {word for words in split for word in words}
-        found = list(new)
-        for begin in range(0, len(found), 10_000):
-            some = found[begin : begin + 10_000]
-            for word, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(ids.ids, "<u4").tobytes()
+        new = {word: parts_of(word) for word in every.difference(self.known)}
+        unmet = list({part for parts in new.values() for part in parts}.difference(self.known))
+        for begin in range(0, len(unmet), 10_000):
+            some = unmet[begin : begin + 10_000]
+            for part, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[part] = pack(f"<{len(ids.ids)}I", *ids.ids)
+        for word, parts in new.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, parts))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
