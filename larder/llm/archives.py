@@ -155,10 +155,10 @@ def record_starts(path_ranges: DataFrame, most_ranges: int) -> DataFrame:
     entered = found.select("path", F.col("exit").alias("start")).distinct()
     pointers = found.join(entered, ["path", "start"], "left_semi").unionByName(found.where("start = 0")).distinct()
     reached = found.where("start = 0").select("path", "start")
+    known = pointers.select("path", "start")
     for _ in range((most_ranges - 1).bit_length()):
         ahead = pointers.select("path", F.col("start").alias("exit"), F.col("exit").alias("next"))
         step = reached.join(pointers, ["path", "start"]).select("path", F.col("exit").alias("start"))
-        known = ahead.select("path", F.col("exit").alias("start"))
         reached = materialise(reached.unionByName(step.join(known, ["path", "start"], "left_semi")).distinct(), "reached")
         pointers = materialise(pointers.join(ahead, ["path", "exit"]).select("path", "start", F.col("next").alias("exit")), "pointers")
     return reached
