@@ -26,24 +26,28 @@ from larder.operators.contracts import (
 )
 from larder.schemas import CATALOGUE_FEED_COLUMNS, MOVEMENT_FEED_COLUMNS
 
-# Built expressions, keyed by what they depend on: the session, the contract,
-# the limits and which contract columns the input has. Building one costs
-# thousands of JVM calls; a backfill or stream reuses it for every file.
-_EXPRESSIONS: dict[tuple, Column] = {}
+# Building an expression costs thousands of JVM calls; a backfill or stream reuses
+# it for every file. Each entry holds the session and contract its key names, so
+# their ids can't pass to other objects while the entry lives.
+_EXPRESSIONS: dict[tuple, tuple[object, object, Column]] = {}
+_KEPT_EXPRESSIONS = 64
 
 
 def _cached(kind: str, df: DataFrame, contract, limits, build) -> Column:
     names = {f.name for f in _fields_of(contract)} | set(limits or {})
+    session = df.sparkSession._jsparkSession
     key = (
         kind,
-        id(df.sparkSession._jsparkSession),
+        id(session),
         id(contract),
         tuple(sorted((limits or {}).items())),
         tuple(sorted(n for n in names if n in df.columns)),
     )
     if key not in _EXPRESSIONS:
-        _EXPRESSIONS[key] = build()
-    return _EXPRESSIONS[key]
+        while len(_EXPRESSIONS) >= _KEPT_EXPRESSIONS:
+            del _EXPRESSIONS[next(iter(_EXPRESSIONS))]
+        _EXPRESSIONS[key] = (session, contract, build())
+    return _EXPRESSIONS[key][2]
 
 
 def _fields_of(contract):

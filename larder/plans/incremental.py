@@ -2,35 +2,45 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.rows import month_label
 from larder.operators.analytics import movements_by_month
-from larder.sources.sinks import read_partitioned_ledger, write_partitioned_ledger
+from larder.schemas import MOVEMENTS
+from larder.sources.storage import APPEND, TableStore, read_run
 
 REPORT_SCHEMA = "month string, movement_type string, nb bigint, total_qty bigint"
+MONTHLY = StructType([*MOVEMENTS.fields, StructField("month", StringType(), True)])
+
+
+def _add(store: TableStore, rows: DataFrame, key: str) -> DataFrame:
+    """Append ``rows`` to the ledger as one run with a folder for each month, once for each key."""
+    by_month = rows.select(*MOVEMENTS.fieldNames(), month_label("occurred_at").alias("month"))
+    store.write(by_month.repartition("month", F.pmod(F.xxhash64("movement_id"), F.lit(8))), "ledger", APPEND, key, ["month"])
+    return read_run(store, "ledger", key)
 
 
-def refresh_monthly_report(spark: SparkSession, root: str, movements: DataFrame, new_rows: DataFrame) -> DataFrame:
+def refresh_monthly_report(
+    spark: SparkSession, root: str, movements: DataFrame, new_rows: DataFrame, key: str = "insert"
+) -> DataFrame:
     """The monthly report after ``new_rows`` join the ledger, recomputing only touched months.
 
-    The ledger is kept with one folder per month. New rows are appended into
-    their months; the touched months (a short list) are recomputed from those
-    folders only, by partition pruning, and every other month keeps the stored
-    report's values.
+    ``root`` keeps the ledger and the report between calls; ``movements`` is what
+    the first call begins with, later ones ignore it. ``key`` names the insert: a
+    repeated call with it adds nothing. The touched months (a short list) are
+    recomputed from their own folders; every other month keeps its stored values.
     """
-    root = root.rstrip("/")
-    ledger_path, report_path = f"{root}/ledger", f"{root}/report-0"
-    write_partitioned_ledger(movements, ledger_path)
-    movements_by_month(read_partitioned_ledger(spark, ledger_path)).write.parquet(report_path)
-    new_rows = new_rows.persist()
-    write_partitioned_ledger(new_rows, ledger_path)
-    touched = [r["month"] for r in new_rows.select(month_label("occurred_at").alias("month")).distinct().collect()]
-    stored = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
-    kept = stored.filter(~F.col("month").isin(touched)) if touched else stored
-    fresh = movements_by_month(read_partitioned_ledger(spark, ledger_path, touched))
-    out_path = f"{root}/report-1"
-    kept.unionByName(fresh).write.parquet(out_path)
-    new_rows.unpersist()
-    return spark.read.schema(REPORT_SCHEMA).parquet(out_path).orderBy("month", "movement_type")
+    store = TableStore(spark, root, {}, {"ledger": MONTHLY, "report": REPORT_SCHEMA})
+    if not store.has_run("report", "first"):
+        store.snapshot(movements_by_month(_add(store, movements, "first")), "report", "first")
+    if not store.has_run("report", f"after/{key}"):
+        touched = [r["month"] for r in _add(store, new_rows, f"rows/{key}").select("month").distinct().collect()]
+        runs = [store.spark.read.schema(MONTHLY).parquet(store.run_path("ledger", r)) for r in store.runs("ledger")]
+        ledger = reduce(DataFrame.unionByName, [run.filter(F.col("month").isin(touched)) for run in runs])
+        kept = store.read("report").filter(~F.coalesce(F.col("month").isin(touched), F.lit(False)))
+        store.snapshot(kept.unionByName(movements_by_month(ledger)), "report", f"after/{key}")
+    return store.read("report").orderBy("month", "movement_type")

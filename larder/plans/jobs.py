@@ -53,7 +53,7 @@ from larder.sources.sinks import (
     write_json_report,
     write_rejected_rows,
 )
-from larder.sources.storage import TableStore, read_run
+from larder.sources.storage import TableStore, digest, read_run
 
 QUARANTINE = StructType([*MOVEMENT_FEED.fields, StructField("rejection_reason", StringType(), True)])
 STAGES = StructType([StructField("stage", StringType(), True)])
@@ -80,6 +80,7 @@ class Warehouse:
                 "quarantine": QUARANTINE,
                 "stages": STAGES,
                 "staged_movement_feed": MOVEMENT_FEED,
+                "staged_catalogue_feed": CATALOGUE_FEED,
                 "ledger_ids": StructType([MOVEMENTS["movement_id"]]),
             },
             keys={"dead_letters": "id"},
@@ -306,60 +307,72 @@ def _ordered_files(feed: DataFrame) -> list[tuple[str, datetime]]:
     return [(r["feed_file"], r["landed_at"]) for r in rows]
 
 
-def catalogue_backfill(wh: Warehouse, catalogue_feed: DataFrame, prefix: str = "catalogue-backfill") -> DataFrame:
+def _file_keys(files: list[tuple[str, datetime]], job: str) -> list[tuple[str, datetime, str]]:
+    """Each file with its run key: the job, when the file landed, and its name."""
+    return [(name, landed_at, f"{job}/{landed_at.isoformat()}/{name}") for name, landed_at in files]
+
+
+def _staged(wh: Warehouse, table: str, feed: DataFrame, new: list[tuple[str, datetime, str]], job: str) -> tuple[DataFrame, str]:
+    """The new files' rows laid out by file, so that each ingest run reads only its own.
+
+    Also returns what names this set of files in run keys. Each task writes its own rows into
+    per-file folders: no shuffle, so one large file does not land in a single task.
+    """
+    batch = digest("\n".join(key for *_, key in new))
+    rows = feed.filter(F.col("feed_file").isin([name for name, *_ in new]))
+    key = f"{job}-staged/{batch}"
+    wh.store.snapshot_partitioned(rows.sortWithinPartitions("feed_file"), table, key, ["feed_file"])
+    return read_run(wh.store, table, key), batch
+
+
+def catalogue_backfill(wh: Warehouse, catalogue_feed: DataFrame, job: str = "catalogue-backfill") -> DataFrame:
     """Apply every landed catalogue file in landing order, one upsert per file.
 
     Each file is an ingest run with now = its landing time and its own
-    snapshot and reject file; a restart skips the files whose run completed.
+    snapshot and reject file. Later calls take in only files that are new since.
     """
     feed = catalogue_feed.select(*CATALOGUE_FEED_COLUMNS)
-    for i, (name, landed_at) in enumerate(_ordered_files(feed)):
-        key = f"{prefix}-{i:06d}-{name}"
-        if wh.store.has_run("products", key):
-            continue
-        ingest_catalogue_file(wh, feed.filter(F.col("feed_file") == name), name, landed_at, key)
+    done = {run.key for run in wh.store.runs("products")}
+    new = [f for f in _file_keys(_ordered_files(feed), job) if digest(f[2]) not in done]
+    if new:
+        staged, _ = _staged(wh, "staged_catalogue_feed", feed, new, job)
+        for name, landed_at, key in new:
+            ingest_catalogue_file(wh, staged.filter(F.col("feed_file") == name), name, landed_at, key)
     return wh.products()
 
 
-def movement_backfill(wh: Warehouse, movement_feed: DataFrame, prefix: str = "movement-backfill") -> DataFrame:
-    """Ingest every landed movement file in landing order; the rows appended to the ledger.
+def movement_backfill(wh: Warehouse, movement_feed: DataFrame, job: str = "movement-backfill") -> DataFrame:
+    """Ingest every landed movement file in landing order; all rows this job appended to the ledger.
 
-    The feed is first staged partitioned by file, so each run reads only its
-    own file. The ledger's and dead letters' ids that the feed mentions are
-    found once, with one scan of each; each run then checks against those sets
-    plus the runs appended before it, never the whole tables again.
+    Later calls take in only files that are new since. The new files are staged by
+    file, and the ids they mention are looked up once in the ledger and the dead
+    letters; each run then checks against those and the runs written since.
     """
-    store, spark = wh.store, wh.spark
+    store = wh.store
     feed = movement_feed.select(*MOVEMENT_FEED_COLUMNS)
-    files = _ordered_files(feed)
-    staged_key = f"{prefix}-staged"
-    if not store.has_run("staged_movement_feed", staged_key):
-        # Each task writes its own rows into per-file folders: no shuffle, so one
-        # large file does not land in a single task.
-        by_file = feed.sortWithinPartitions("feed_file")
-        store.snapshot_partitioned(by_file, "staged_movement_feed", staged_key, ["feed_file"])
-    staged = read_run(store, "staged_movement_feed", staged_key)
-    ids_key, parked_key = f"{prefix}-ledger-ids", f"{prefix}-parked-ids"
-    if not store.has_run("ledger_ids", ids_key):
-        store.snapshot(keys_present(wh.ledger(), feed, "movement_id"), "ledger_ids", ids_key)
-    if not store.has_run("ledger_ids", parked_key):
-        store.snapshot(keys_present(wh.dead_letters(), feed, "movement_id"), "ledger_ids", parked_key)
-    stored_ids = read_run(store, "ledger_ids", ids_key)
-    parked_before = read_run(store, "ledger_ids", parked_key)
+    done = {r.key for r in store.runs("movements")} & {r.key for r in store.runs("dead_letters")}
+    new = [f for f in _file_keys(_ordered_files(feed), job) if digest(f[2]) not in done]
+    if not new:
+        return store.read_runs("movements", job)
+    staged, batch = _staged(wh, "staged_movement_feed", feed, new, job)
+    known = {}
+    for table, current in (("movements", wh.ledger), ("dead_letters", wh.dead_letters)):
+        key = f"{job}-known/{table}/{batch}"
+        if not store.has_run("ledger_ids", key):
+            store.snapshot(keys_present(current(), staged, "movement_id"), "ledger_ids", key)
+        known[table] = read_run(store, "ledger_ids", key)
     products = wh.products().persist()
     next_id = next_dead_letter_id(wh.dead_letters())
-    for i, (name, landed_at) in enumerate(files):
-        key = f"{prefix}-{i:06d}-{name}"
-        appended_ids = store.read_runs("movements", prefix).select("movement_id")
-        parked_ids = parked_before.unionByName(store.read_runs("dead_letters", prefix).select("movement_id"))
-        ledger_ids = stored_ids.unionByName(appended_ids)
+    for name, landed_at, key in new:
         rows = staged.filter(F.col("feed_file") == name)
-        ingest_movement_file(wh, rows, name, landed_at, key, products, ledger_ids, next_id, parked_ids)
+        ingest_movement_file(wh, rows, name, landed_at, key, products, known["movements"], next_id, known["dead_letters"])
+        for table in known:
+            known[table] = known[table].unionByName(read_run(store, table, key).select("movement_id"))
         top = read_run(store, "dead_letters", key).agg(F.max("id")).collect()[0][0]
         if top is not None:
             next_id = max(next_id, int(top) + 1)
     products.unpersist()
-    return store.read_runs("movements", prefix)
+    return store.read_runs("movements", job)
 
 
 def daily_inventory_run(
@@ -367,8 +380,9 @@ def daily_inventory_run(
 ) -> DataFrame:
     """Catalogue files, then movement files, then replay, then the stock report.
 
-    Each stage records a marker when it completes; a rerun resumes at the first
-    incomplete stage, and stages that were cut off resume file by file.
+    Only files that are new since the last day's run are taken in. Each stage records a
+    marker when it completes; a rerun resumes at the first incomplete stage, and stages
+    that were cut off resume file by file.
     """
     store = wh.store
     prefix = f"daily-{stamp(now)}"
@@ -380,8 +394,8 @@ def daily_inventory_run(
             work()
             store.append(empty, "stages", key)
 
-    stage("catalogue", lambda: catalogue_backfill(wh, catalogue_feed, f"{prefix}-catalogue"))
-    stage("movements", lambda: movement_backfill(wh, movement_feed, f"{prefix}-movements"))
+    stage("catalogue", lambda: catalogue_backfill(wh, catalogue_feed, "daily-catalogue"))
+    stage("movements", lambda: movement_backfill(wh, movement_feed, "daily-movements"))
     stage("replay", lambda: replay_rejected(wh, now, f"{prefix}-replay"))
     stage("report", lambda: inventory_analytics(wh, now))
     return inventory_status(wh.ledger(), wh.products())

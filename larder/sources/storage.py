@@ -1,6 +1,9 @@
 """Table state as immutable run folders of Parquet, with a single writer.
 
-A table is a folder of runs named ``<seq>__<kind>__<key>__<nonce>``. A run is
+A table is a folder of runs named ``<seq>-<kind>-<job>-<key>-<nonce>``, where
+job and key are digests, so any text can be a key: file names of any length and
+script keep their own runs. The part of a key before its first ``/`` is its job;
+the whole key is also written beside the data, as ``_key``. A run is
 complete once it holds ``_SUCCESS``; incomplete runs are ignored, never
 deleted. A ``snapshot`` run replaces everything before it, an ``append`` run
 adds rows, and an ``update`` run holds new versions of rows of a keyed table.
@@ -14,6 +17,7 @@ work is already done and skip it, which makes every writer idempotent.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -49,6 +53,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def modification_time(spark: SparkSession, path: str) -> int | None:
     """Newest modification time (ms) of a file or of the files in a folder."""
     fs, hpath = _jvm_fs(spark, path)
@@ -61,14 +70,34 @@ def modification_time(spark: SparkSession, path: str) -> int | None:
     return max(times) if times else int(status.getModificationTime())
 
 
-def _safe_key(key: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.=-]", "_", key)[:120]
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    fs, hpath = _jvm_fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def digest(text: str) -> str:
+    return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()[:32]
+
+
+def job_of(key: str) -> str:
+    return key.partition("/")[0]
+
+
+RUN_NAME = re.compile(r"(\d+)-(snapshot|append|update)-([0-9a-f]{32})-([0-9a-f]{32})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
 class Run:
+    """One run folder; ``job`` and ``key`` are digests of the run key's job and of the whole key."""
+
     seq: int
     kind: str
+    job: str
     key: str
     name: str
 
@@ -82,6 +111,7 @@ class TableStore:
     bases: dict[str, str] = field(default_factory=dict)
     schemas: dict[str, StructType] = field(default_factory=dict)
     keys: dict[str, str] = field(default_factory=dict)
+    _complete: set[str] = field(default_factory=set, repr=False)
 
     def folder(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table}"
@@ -89,11 +119,15 @@ class TableStore:
     def _runs(self, table: str) -> list[tuple[Run, bool]]:
         out = []
         for name in list_dirs(self.spark, self.folder(table)):
-            parts = name.split("__")
-            if len(parts) != 4 or not parts[0].isdigit():
+            if name.startswith(("_", ".")):
                 continue
-            done = exists(self.spark, f"{self.folder(table)}/{name}/_SUCCESS")
-            out.append((Run(int(parts[0]), parts[1], parts[2], name), done))
+            match = RUN_NAME.fullmatch(name)
+            if not match:
+                raise ValueError(f"{self.folder(table)}/{name} is not a run folder")
+            path = f"{self.folder(table)}/{name}"
+            if path not in self._complete and exists(self.spark, f"{path}/_SUCCESS"):
+                self._complete.add(path)  # complete runs never change
+            out.append((Run(int(match[1]), match[2], match[3], match[4], name), path in self._complete))
         return sorted(out, key=lambda r: r[0].seq)
 
     def runs(self, table: str) -> list[Run]:
@@ -101,7 +135,7 @@ class TableStore:
         return [run for run, done in self._runs(table) if done]
 
     def has_run(self, table: str, key: str) -> bool:
-        return any(r.key == _safe_key(key) for r in self.runs(table))
+        return any(r.key == digest(key) for r in self.runs(table))
 
     def run_path(self, table: str, run: Run) -> str:
         return f"{self.folder(table)}/{run.name}"
@@ -146,13 +180,10 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
         return reader.parquet(*paths)
 
-    def read_runs(self, table: str, keys_prefix: str) -> DataFrame:
-        """Union of the complete append runs whose key starts with ``keys_prefix``."""
-        prefix = _safe_key(keys_prefix)
-        paths = [self.run_path(table, r) for r in self.runs(table) if r.kind == APPEND and r.key.startswith(prefix)]
-        if not paths:
-            return self._empty(table)
-        return self._read_many(table, paths)
+    def read_runs(self, table: str, job: str) -> DataFrame:
+        """Union of the complete append runs of ``job``."""
+        paths = [self.run_path(table, r) for r in self.runs(table) if r.kind == APPEND and r.job == digest(job)]
+        return self._read_many(table, paths) if paths else self._empty(table)
 
     def write(
         self, df: DataFrame, table: str, kind: str, key: str, partition_by: list[str] | None = None
@@ -161,16 +192,16 @@ class TableStore:
 
         Returns the run folder, or None when the run was already done.
         """
-        key = _safe_key(key)
         if self.has_run(table, key):
             return None
         seq = max((r.seq for r, _ in self._runs(table)), default=0) + 1
-        name = f"{seq:08d}__{kind}__{key}__{uuid.uuid4().hex[:8]}"
+        name = f"{seq:08d}-{kind}-{digest(job_of(key))}-{digest(key)}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder(table)}/{name}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        write_text(self.spark, f"{path}/_key", key)
         return path
 
     def snapshot(self, df: DataFrame, table: str, key: str) -> str | None:
@@ -199,8 +230,7 @@ class TableStore:
 
 def read_run(store: TableStore, table: str, key: str) -> DataFrame:
     """Rows of the complete run with ``key`` (empty when there is none)."""
-    key = _safe_key(key)
-    paths = [store.run_path(table, r) for r in store.runs(table) if r.key == key]
+    paths = [store.run_path(table, r) for r in store.runs(table) if r.key == digest(key)]
     if not paths:
         return store._empty(table)
     return store._read_many(table, paths)

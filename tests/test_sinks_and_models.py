@@ -75,6 +75,11 @@ def test_incremental_report_equals_full_recompute(spark, scratch):
     )
     got = refresh_monthly_report(spark, f"{scratch}/r", t.movements, extra)
     assert rows_of(got) == rows_of(analytics.movements_by_month(t.movements.unionByName(extra)))
+    again = refresh_monthly_report(spark, f"{scratch}/r", t.movements, extra)
+    assert rows_of(again) == rows_of(got)
+    more = extra.withColumn("movement_id", F.concat("movement_id", F.lit("b")))
+    later = refresh_monthly_report(spark, f"{scratch}/r", t.movements, more, "second")
+    assert rows_of(later) == rows_of(analytics.movements_by_month(t.movements.unionByName(extra).unionByName(more)))
 
 
 def test_incremental_monthly_report_query(spark):
