@@ -18,9 +18,9 @@ def turn_prefixes(turns: DataFrame) -> DataFrame:
     exclusive or. Long conversations are hashed in parts, and the parts are then chained.
     """
     content = [F.col("role").isNull(), "role", F.col("text").isNull(), "text"]
-    hashed = turns.select("conv_id", "turn", F.xxhash64(*content).alias("h"), F.xxhash64(F.lit(1), *content).alias("g")).distinct()
-    part = F.floor(F.col("turn") / PART)
-    placed = number_within(hashed, ["conv_id"], part, ["turn", "h", "g"], "place")
+    hashed = turns.where("conv_id is not null").select("conv_id", "turn", F.xxhash64(*content).alias("h"), F.xxhash64(F.lit(1), *content).alias("g")).distinct()
+    placed = number_within(hashed, ["conv_id"], F.coalesce(F.floor(F.col("turn") / PART), F.lit(-1)), ["turn", "h", "g"], "place")
+    part = F.floor(F.col("place") / PART)
     steps = placed.select(
         "conv_id", "place", part.alias("part"), F.xxhash64("place", "h", "g").alias("a"), F.xxhash64("g", "place", "h").alias("b")
     )
@@ -64,7 +64,8 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     Logs often hold a conversation again after each turn; only its longest state stays.
     Each turn becomes ``<|im_start|>role``, a line break, its text and ``<|im_end|>``; such
     markers inside a text get a space, so they can't end a turn. Turns follow their number;
-    a turn logged twice with the same content counts once. A null role is ``unknown``, a null
+    a turn logged twice with the same content counts once, and one without conv_id belongs to
+    no conversation. A turn without number comes first. A null role is ``unknown``, a null
     text is empty. ``part`` is 0 but for conversations of over PART turns, which are rendered
     in parts so that no row grows without bound.
     """

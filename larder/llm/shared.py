@@ -28,25 +28,16 @@ def number_within(df: DataFrame, group: list[str], chunk: Column, order: list[st
 
     ``chunk`` splits a group, which may hold a large share of all rows, into many small
     parts that are numbered on their own; one count per part gives where it begins.
+    Neither the group's columns nor ``chunk`` may be null.
     """
     keys = [*group, "_chunk"]
     rows = df.withColumn("_chunk", chunk)
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        rows.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*[F.col(k).alias(f"_{k}") for k in keys], F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    )
-    same = [rows[k].eqNullSafe(starts[f"_{k}"]) for k in keys]
-    condition = same[0]
-    for part in same[1:]:
-        condition = condition & part
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
-    return (
-        rows.join(starts, condition, "left")
-        .withColumn(name, (F.col("_start") + inside).cast("long"))
-        .drop("_chunk", "_start", *[f"_{k}" for k in keys])
-    )
+    # The join and the numbering need the same partitioning, so wide rows are shuffled once.
+    return rows.join(starts, keys).select(*df.columns, (F.col("_start") + inside).cast("long").alias(name))
 
 
 def components(edges: DataFrame) -> DataFrame:
