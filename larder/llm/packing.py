@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-import re
 from bisect import bisect_right, insort
 from collections.abc import Iterator
 from math import ceil
 from struct import pack
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,8 @@ from larder.llm.shared import materialise, number_within
 CAPACITY = 4096
 #: Words a Python worker remembers the token ids of.
 REMEMBERED = 1_200_000
-#: Letters, then marks that no letters join; \u03a3 has two lower-case forms.
-PUNCTUATED = re.compile(r"([^\W\d_]+)([.,;:!?*%&$#|]*)")
+#: Marks that tokenizers split from the letters before them.
+MARKS = ".,;:!?*%&$#|"
 #: Fillings compared for one sequence, and steps of one search before the best plan so far is kept.
 FILLINGS = 24
 STEPS = 50_000
@@ -29,18 +29,17 @@ Filling = tuple[int, ...]
 Plan = list[tuple[Filling, int]]
 
 
-def parts_of(word: str) -> tuple[str, ...]:
-    """The word in lower case and the punctuation after it, which are tokenized apart.
+class Letters(dict):
+    """How a tokenizer's model sees each letter, found out when the letter first occurs."""
 
-    Words of another shape stay whole: lower case or a cut could change their ids.
-    """
-    match = PUNCTUATED.fullmatch(word)
-    if not match:
-        return (word,)
-    letters, marks = match.groups()
-    lower = letters.lower()
-    letters = lower if len(lower) == len(letters) and "\u03a3" not in letters else letters
-    return (letters, marks) if marks else (letters,)
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(chr(code))
+        self[code] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return self[code]
 
 
 class WordTokenizer:
@@ -54,6 +53,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.letters = self.tokenizer.model, Letters(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -62,16 +62,35 @@ class WordTokenizer:
         every = set().union(*split)
         if len(self.known) + len(every) > REMEMBERED:
             self.known.clear()
-        new = {word: parts_of(word) for word in every.difference(self.known)}
-        unmet = list({part for parts in new.values() for part in parts}.difference(self.known))
-        for begin in range(0, len(unmet), 10_000):
-            some = unmet[begin : begin + 10_000]
-            for part, ids in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = pack(f"<{len(ids.ids)}I", *ids.ids)
-        for word, parts in new.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, parts))
+        self._encode_whole([mark for mark in {word[len(word.rstrip(MARKS)) :] for word in every} if mark not in self.known])
+        self._encode_whole([word for word in every if word not in self.known and not self._encode_letters(word)])
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
+    def _encode_letters(self, word: str) -> bool:
+        """Remember the ids of a word of letters and marks; other words are left alone.
+
+        Its letters are one piece for the model, unless normalization joins some of them or,
+        as for the Greek sigma, their lower case depends on their neighbours.
+        """
+        letters = word.rstrip(MARKS)
+        lower = letters.lower()
+        if not lower.isalpha() or "\u03a3" in letters or not is_normalized("NFC", letters):
+            return False
+        ids = self.known.get(lower)
+        if ids is None:
+            tokens = self.model.tokenize(lower if lower.isascii() else lower.translate(self.letters))
+            ids = self.known[lower] = pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        if len(letters) < len(word):
+            ids += self.known[word[len(letters) :]]
+        self.known[word] = ids
+        return True
+
+    def _encode_whole(self, words: list[str]) -> None:
+        for begin in range(0, len(words), 10_000):
+            some = words[begin : begin + 10_000]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.known[word] = pack(f"<{len(found.ids)}I", *found.ids)
+
 
 _loaded: dict[str, WordTokenizer] = {}
 

@@ -262,7 +262,8 @@ def test_packed_sequences_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
-    odd = [(-1, None), (-2, ""), (-3, "A  b\tc\n\n d e <|endoftext|> f,,g. don't 'S x1y22"), (-4, "word " * 9000), (-3, "repeated id")]
+    odd = [(-1, None), (-2, ""), (-3, "A  b\tc\n\n d e <|endoftext|> f,,g. don't 'S x1y22"), (-4, "word " * 9000), (-3, "repeated id"),
+           (-3, "\u0130stanbul. \u0391\u03a3, \ufb01n \u1112\u1161\u11ab e\u0301, \u00c9TE! \u4e2d\u6587. \u212b")]
     docs = docs.unionByName(spark.createDataFrame(odd, "doc_id long, text string"))
     rows = packing.pack_documents(docs, TOKENIZER).collect()
     sequences, texts = defaultdict(list), defaultdict(list)
