@@ -5,36 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest key set broadcast for a semi-join reduction (about 40 MB of ids).
-BROADCAST_KEY_ROWS = 1_000_000
 
+def keys_present(big: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Distinct values of ``key`` found in both frames: the lookup an ingest run makes against the ledger.
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_KEY_ROWS, known_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast only when it has at most ``max_rows`` rows.
-
-    ``known_rows`` is an upper bound the caller already holds (such as the
-    batch's row count); otherwise the check counts at most ``max_rows + 1``
-    rows. Above the bound the frame is returned unmarked and Spark plans an
-    ordinary shuffle join.
-    """
-    if known_rows is not None:
-        return F.broadcast(df) if known_rows <= max_rows else df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def keys_present(
-    big: DataFrame, keys: DataFrame, key: str, max_rows: int = BROADCAST_KEY_ROWS, known_rows: int | None = None
-) -> DataFrame:
-    """Distinct values of ``key`` found in both frames, scanning ``big`` without a shuffle.
-
-    The (small) key set is broadcast into a semi join over the large table's key
-    column, so only matching keys leave the scan. This is the lookup an ingest
-    run makes against the whole ledger.
+    Pass ``keys`` as a written table: the planner then knows its size, sends a small
+    one to every task and scans ``big`` in place, and shuffles both sides otherwise.
     """
-    wanted = bounded_broadcast(keys.select(key).filter(F.col(key).isNotNull()).distinct(), max_rows, known_rows)
-    return big.select(key).join(wanted, key, "left_semi").distinct()
+    return big.select(key).join(keys.select(key), key, "left_semi").distinct()
 
 
 def flag_membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:

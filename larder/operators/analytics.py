@@ -298,31 +298,27 @@ GROUP BY sku
 def monthly_closing_stock(movements: DataFrame) -> DataFrame:
     """Net change and closing stock per SKU for every month from its first to the ledger's last.
 
-    Months are first reduced to one row per (SKU, month); the calendar of each
-    SKU is generated with ``sequence`` and the running total is a window over
-    one SKU's months, so no task ever holds more than one SKU's month list.
+    Months are first reduced to one row per (SKU, month). A month without movements
+    repeats the closing stock of the one before it, so each row is expanded up to the
+    SKU's next month; no task ever holds more than one SKU's month list.
     """
-    month_start = F.date_trunc("month", F.col("occurred_at")).cast("date")
-    monthly = movements.groupBy("sku", month_start.alias("m")).agg(
-        F.sum("quantity").cast("bigint").alias("net_change")
-    )
-    last = monthly.agg(F.max("m").alias("last")).collect()[0]["last"]
-    if last is None:
-        return monthly.select(
-            "sku", F.lit(None).cast("string").alias("month"), "net_change", F.col("net_change").alias("closing_stock")
-        ).limit(0)
-    calendar = monthly.groupBy("sku").agg(F.min("m").alias("first")).select(
-        "sku", F.explode(F.sequence("first", F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("m")
-    )
-    filled = calendar.join(monthly, ["sku", "m"], "left").withColumn(
-        "net_change", F.coalesce("net_change", F.lit(0).cast("bigint"))
+    dated = movements.filter(F.col("occurred_at").isNotNull())
+    monthly = dated.groupBy("sku", month_start("occurred_at").alias("m")).agg(F.sum("quantity").cast("bigint").alias("net"))
+    last = F.lit(movements.agg(F.max("occurred_at").cast("date").alias("last")).collect()[0]["last"]).cast("date")
+    months = Window.partitionBy("sku").orderBy("m")
+    closing = monthly.select(
+        "sku",
+        "m",
+        "net",
+        F.sum("net").over(months.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("closing_stock"),
+        F.coalesce(F.add_months(F.lead("m").over(months), -1), F.trunc(last, "month")).alias("until"),
     )
-    running = Window.partitionBy("sku").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = closing.select("*", F.explode(F.sequence("m", "until", F.expr("INTERVAL 1 MONTH"))).alias("at"))
     return filled.select(
         "sku",
-        F.date_format("m", "yyyy-MM").alias("month"),
-        "net_change",
-        F.sum("net_change").over(running).cast("bigint").alias("closing_stock"),
+        month_label("at").alias("month"),
+        F.when(F.col("at") == F.col("m"), F.col("net")).otherwise(0).cast("bigint").alias("net_change"),
+        "closing_stock",
     )
 
 

@@ -25,6 +25,7 @@ from larder.operators.validate import (
     validate_movements,
 )
 from larder.schemas import MOVEMENT_FEED_COLUMNS
+from larder.session import written_once
 
 
 
@@ -148,7 +149,7 @@ def late_arrivals_by_month(movement_feed: DataFrame) -> DataFrame:
 
 def redelivered_feed_rows(movement_feed: DataFrame, movements: DataFrame) -> DataFrame:
     """Per file: rows, usable rows, and usable rows whose id the ledger already holds."""
-    usable = usable_movements(movement_feed).select("feed_file", "movement_id").persist()
+    usable = written_once(usable_movements(movement_feed).select("feed_file", "movement_id"), "usable")
     in_ledger = keys_present(movements, usable, "movement_id")
     flagged = flag_membership(usable, in_ledger, "movement_id", "_stored")
     usable_counts = flagged.groupBy("feed_file").agg(
@@ -244,7 +245,7 @@ def replay_candidates(dead_letters: DataFrame) -> DataFrame:
 
 def pending_stock_delta(dead_letters: DataFrame, movements: DataFrame) -> DataFrame:
     """Per SKU, what replaying its pending movements (ids not yet stored) would add."""
-    candidates = replay_candidates(dead_letters).persist()
+    candidates = written_once(replay_candidates(dead_letters), "candidates")
     stored = keys_present(movements, candidates, "movement_id")
     fresh = candidates.join(stored, "movement_id", "left_anti")
     return fresh.groupBy("sku").agg(

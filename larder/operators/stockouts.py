@@ -28,7 +28,7 @@ def daily_closing(movements: DataFrame) -> DataFrame:
         F.sum("quantity").cast("bigint").alias("net_qty"),
         F.coalesce(-F.sum(F.when(F.col("movement_type") == "OUT", F.col("quantity"))), F.lit(0)).cast("bigint").alias("out_qty"),
     )
-    last = daily.agg(F.max("day").alias("last")).collect()[0]["last"]
+    last = movements.agg(F.max(day).alias("last")).collect()[0]["last"]
     per_sku = Window.partitionBy("sku").orderBy("day")
     running = per_sku.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     until = F.coalesce(F.lead("day").over(per_sku), F.date_add(F.lit(last), 1))
@@ -45,16 +45,18 @@ def daily_closing(movements: DataFrame) -> DataFrame:
 def stockout_days(movements: DataFrame) -> DataFrame:
     """Per product and month: days whose closing stock is at or below zero.
 
-    Only the stretches at or below zero are expanded into days, so the work is
-    proportional to the stock-out days reported.
+    Each stretch at or below zero is expanded into the months it touches, never
+    into days, and counts the days it shares with each.
     """
     closing = daily_closing(movements).filter(F.col("closing_stock") <= 0)
-    days = closing.select(
-        "sku",
-        F.explode(F.sequence("day", F.date_add("day", F.col("days_held") - 1))).alias("d"),
-    )
-    return days.groupBy("sku", F.trunc("d", "month").alias("m")).agg(F.count(F.lit(1)).alias("stockout_days")).select(
-        "sku", month_label("m").alias("month"), "stockout_days"
+    stretches = closing.select("sku", "day", F.date_add("day", F.col("days_held")).alias("until"))
+    touched = F.sequence(F.trunc("day", "month"), F.trunc(F.date_sub("until", 1), "month"), F.expr("INTERVAL 1 MONTH"))
+    shared = F.datediff(F.least("until", F.add_months("m", 1)), F.greatest("day", "m"))
+    return (
+        stretches.select("*", F.explode(touched).alias("m"))
+        .groupBy("sku", "m")
+        .agg(F.sum(shared).cast("bigint").alias("stockout_days"))
+        .select("sku", month_label("m").alias("month"), "stockout_days")
     )
 
 

@@ -8,7 +8,7 @@ aggregation (``first_per_key``), which pre-aggregates before it shuffles.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,12 @@ from larder.operators.contracts import (
     UNKNOWN_SKU,
 )
 from larder.schemas import DEAD_LETTER_COLUMNS, MOVEMENT_COLUMNS, PRODUCT_COLUMNS
+from larder.session import written_once
 
 CONTRACT_COLUMNS = ["label", "category", "unit", "min_stock", "supplier_id", "published_at"]
+ABANDONED = "ABANDONED"
+#: How long a parked movement waits for its product.
+WAIT_LIMIT = timedelta(days=180)
 
 
 def _now(now: datetime):
@@ -92,21 +96,23 @@ def one_movement_per_id(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["movement_id"], order)
 
 
-def ledger_insert(accepted: DataFrame, ledger: DataFrame, now: datetime, batch_rows: int | None = None) -> DataFrame:
+def ledger_insert(accepted: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
     """Rows to append: one per accepted movement id that the ledger does not hold.
 
-    The ledger is only scanned: the batch's ids are broadcast into a semi join
-    over the ledger's id column, so the large table never shuffles.
-    ``batch_rows``, when known, bounds the batch for the broadcast check.
+    The batch is reduced and written once; its ids are then looked up in the
+    ledger's id column, which doesn't shuffle unless the batch is large.
     """
-    batch = one_movement_per_id(
-        accepted.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at")
-    )
-    stored = keys_present(ledger, batch, "movement_id", known_rows=batch_rows)
+    batch = _reduced_batch(accepted)
+    stored = keys_present(ledger, batch, "movement_id")
     fresh = batch.join(stored, "movement_id", "left_anti")
     return fresh.withColumn("inserted_at", _now(now)).select(*MOVEMENT_COLUMNS)
 
 
+def _reduced_batch(rows: DataFrame) -> DataFrame:
+    columns = ["movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"]
+    return written_once(one_movement_per_id(rows.select(*columns)), "batch")
+
+
 def ledger_dedup(movements: DataFrame) -> DataFrame:
     """One row per movement id: the first stored version (earliest inserted_at, nulls last)."""
     order = asc_nulls_last("inserted_at") + asc("occurred_at") + asc("sku") + asc("movement_type") + asc("quantity") + asc("reason")
@@ -124,19 +130,15 @@ SELECT movement_id, sku, movement_type, quantity, reason, occurred_at, inserted_
 # Dead letters -------------------------------------------------------------
 
 
-def dead_letter_enqueue(
-    orphans: DataFrame, dead_letters: DataFrame, now: datetime, first_id: int, batch_rows: int | None = None
-) -> DataFrame:
+def dead_letter_enqueue(orphans: DataFrame, dead_letters: DataFrame, now: datetime, first_id: int) -> DataFrame:
     """New PENDING dead letters: one per orphan movement id not already parked.
 
     ``first_id`` is above every stored id; new ids are ``first_id`` plus a
     per-partition offset, which is distinct without a global sort. Rows are
     sorted inside each partition first, so a retried task draws the same ids.
     """
-    batch = one_movement_per_id(
-        orphans.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at")
-    )
-    parked = keys_present(dead_letters, batch, "movement_id", known_rows=batch_rows)
+    batch = _reduced_batch(orphans)
+    parked = keys_present(dead_letters, batch, "movement_id")
     fresh = batch.join(parked, "movement_id", "left_anti").sortWithinPartitions("movement_id")
     return fresh.withColumns(
         {
@@ -181,6 +183,33 @@ FROM dead_letters
 """
 
 
+def abandon_dead_letters(dead_letters: DataFrame, now: datetime, limit: timedelta = WAIT_LIMIT) -> DataFrame:
+    """The next dead-letter table: rows pending for more than ``limit`` before ``now`` become ABANDONED.
+
+    Each row is judged by its own ``rejected_at``; a null one never expires. A second
+    run at the same time changes nothing.
+    """
+    expired = (F.col("status") == PENDING) & (F.col("rejected_at") < _now(now - limit))
+    return dead_letters.withColumn("status", F.when(expired, F.lit(ABANDONED)).otherwise(F.col("status"))).select(*DEAD_LETTER_COLUMNS)
+
+
+def abandoned_per_sku(before: DataFrame, now: datetime, limit: timedelta = WAIT_LIMIT) -> DataFrame:
+    """Per SKU, how many dead letters ``abandon_dead_letters`` gives up (only SKUs with any)."""
+    expired = before.filter((F.col("status") == PENDING) & (F.col("rejected_at") < _now(now - limit)))
+    return expired.groupBy("sku").agg(F.count(F.lit(1)).alias("n_abandoned"))
+
+
+ABANDONED_DEAD_LETTERS_SQL = """
+WITH judged AS (
+  SELECT *, COALESCE(status = 'PENDING' AND rejected_at < TIMESTAMP '{now}' - INTERVAL 180 DAY, FALSE) AS expired
+  FROM dead_letters)
+SELECT id, movement_id, sku, movement_type, quantity, reason, occurred_at, rejection_reason, rejected_at,
+  CASE WHEN expired THEN 'ABANDONED' ELSE status END AS status,
+  COUNT(*) FILTER (WHERE expired) OVER (PARTITION BY sku) AS n_abandoned
+FROM judged
+"""
+
+
 def replayed_versions(dead_letters: DataFrame, products: DataFrame, now: datetime) -> DataFrame:
     """Only the dead letters a replay changes, in their new REPLAYED version."""
     return replayable(dead_letters, products).withColumns(

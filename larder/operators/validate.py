@@ -306,16 +306,14 @@ def feed_rejection_summary(catalogue_feed: DataFrame, movement_feed: DataFrame)
     """Per feed file and field, how many rows fail that field's rule."""
 
     def one(feed: DataFrame, name: str, contract: Contract | VersionedContract) -> DataFrame:
-        rows = failed_fields(feed, contract).select("feed_file", "failed_fields")
-        per_file = rows.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rows"))
-        failed = (
-            rows.select("feed_file", F.explode("failed_fields").alias("field"))
-            .filter(F.col("field").isNotNull())
-            .groupBy("feed_file", "field")
-            .agg(F.count(F.lit(1)).alias("n_failed"))
-        )
-        return failed.join(per_file, "feed_file").select(
-            F.lit(name).alias("feed"), "feed_file", "field", "n_failed", "n_rows"
+        fields = list(dict.fromkeys(f.name for f in _fields_of(contract)))
+        failures = [F.count_if(F.array_contains("failed_fields", f)).alias(f"failed_{f}") for f in fields]
+        per_file = failed_fields(feed, contract).groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rows"), *failures)
+        each = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"failed_{f}").alias("n_failed")) for f in fields])
+        return (
+            per_file.select("feed_file", "n_rows", F.explode(each).alias("f"))
+            .filter(F.col("f.n_failed") > 0)
+            .select(F.lit(name).alias("feed"), "feed_file", "f.field", "f.n_failed", "n_rows")
         )
 
     return one(catalogue_feed, "catalogue", CATALOGUE_CONTRACTS).unionByName(

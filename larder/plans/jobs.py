@@ -217,7 +217,7 @@ def ingest_movement_file(
         accepted = routed.filter("_known")
         parked = routed.filter(~F.col("_known"))
         start = next_dead_letter_id(dead_letters) if first_id is None else first_id
-        store.append(ledger_insert(accepted, ledger, now, total - orphans), "movements", run_key)
+        store.append(ledger_insert(accepted, ledger, now), "movements", run_key)
         report = None
         if orphans:
             rate = flagged.filter("is_valid").agg(
@@ -227,7 +227,7 @@ def ingest_movement_file(
             stem = feed_file.rsplit(".", 1)[0]
             report = write_json_report(rate, f"{wh.reports}/rejection_report_{stem}_{stamp(now)}.json", now)
         # Last, so that a completed run implies every other output is written.
-        store.append(dead_letter_enqueue(parked, parked_lookup, now, start, orphans), "dead_letters", run_key)
+        store.append(dead_letter_enqueue(parked, parked_lookup, now, start), "dead_letters", run_key)
     finally:
         flagged.unpersist()
     return MovementRun(read_run(store, "movements", run_key), total, orphans, invalid, report)

@@ -11,25 +11,28 @@ is reproducible; it lies after every landed file.
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.joins import flag_membership
-from larder.operators import analytics, history, route, stockouts, tables, validate
+from larder.operators import analytics, history, route, stockouts, tables, validate, valuation
 from larder.operators.audit import ledger_audit
 from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
 from larder.plans import jobs
 from larder.plans.incremental import refresh_monthly_report
-from larder.schemas import CATALOGUE_FEED, MOVEMENTS, TYPED_MOVEMENT_FEED
+from larder.schemas import CATALOGUE_FEED, DEAD_LETTERS, MOVEMENTS, TYPED_MOVEMENT_FEED
 from larder.session import fresh_dir
 from larder.sources import sinks, storage
 from larder.sources.storage import TableStore
 from larder.sources.tables import Tables
 from larder.streaming import jobs as streams
 
+LOG = logging.getLogger(__name__)
+
 # Default run time of the jobs (after every landed feed file).
 RUN_TIME = datetime(2025, 1, 1, 0, 0, 0)
 
@@ -333,7 +336,32 @@ def bulk_load_replace(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger loaded into a keyed copy; no rows when a key is violated."""
     store = TableStore(spark, fresh_dir(spark, "bulk_load"), schemas={"movements_copy": MOVEMENTS})
     result = sinks.bulk_load_replace(store, "movements_copy", _t(spark, folder).movements, "movement_id", "load")
-    return result.rows if result.rows is not None else spark.createDataFrame([], MOVEMENTS)
+    if result.failure:
+        LOG.warning("bulk load of %s failed, the previous copy stays: %s", folder, result.failure)
+        return spark.createDataFrame([], MOVEMENTS)
+    return result.rows
+
+
+def abandoned_dead_letters(
+    spark: SparkSession, folder: str, now: datetime = RUN_TIME, limit: timedelta = tables.WAIT_LIMIT
+) -> DataFrame:
+    """Give up movements parked for too long; the stored next table with the count for each product."""
+    letters = _t(spark, folder).dead_letters
+    store = TableStore(spark, fresh_dir(spark, "abandoned"), schemas={"dead_letters": DEAD_LETTERS})
+    store.snapshot(tables.abandon_dead_letters(letters, now, limit), "dead_letters", f"abandon-{now:%Y%m%dT%H%M%S}")
+    counts = tables.abandoned_per_sku(letters, now, limit).withColumnRenamed("sku", "_sku")
+    rows = store.read("dead_letters")
+    counted = rows.join(counts, rows["sku"].eqNullSafe(counts["_sku"]), "left").drop("_sku")
+    return counted.fillna(0, ["n_abandoned"])
+
+
+def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return valuation.abc_classes(t.movements, t.products)
+
+
+def stock_age(spark: SparkSession, folder: str) -> DataFrame:
+    return valuation.stock_age(_t(spark, folder).movements)
 
 
 def partitioned_ledger_write(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +60,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/larder/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back.
+
+    For results that several steps read: they are computed once, survive lost
+    executors, and their real size tells the planner how to join them.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -82,9 +82,10 @@ def write_partitioned_ledger(movements: DataFrame, path: str) -> str:
     """Ledger rows under one ``month=yyyy-MM`` folder per month of occurrence.
 
     Rows are appended, so adding rows writes files only into the months they
-    touch; a reader that filters on ``month`` reads only those folders.
+    touch; a reader that filters on ``month`` reads only those folders. Tasks are
+    dealt out by month, large months among several, so files stay few.
     """
-    movements.withColumn("month", month_label("occurred_at")).write.mode("append").partitionBy("month").parquet(path)
+    movements.withColumn("month", month_label("occurred_at")).hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
     return path
 
 
