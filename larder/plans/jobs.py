@@ -312,7 +312,7 @@ def _file_keys(files: list[tuple[str, datetime]], job: str) -> list[tuple[str, d
     return [(name, landed_at, f"{job}/{landed_at.isoformat()}/{name}") for name, landed_at in files]
 
 
-def _staged(wh: Warehouse, table: str, feed: DataFrame, new: list[tuple[str, datetime, str]], job: str) -> tuple[DataFrame, str]:
+def staged_by_file(wh: Warehouse, table: str, feed: DataFrame, new: list[tuple[str, datetime, str]], job: str) -> tuple[DataFrame, str]:
     """The new files' rows laid out by file, so that each ingest run reads only its own.
 
     Also returns what names this set of files in run keys. Each task writes its own rows into
@@ -335,7 +335,7 @@ def catalogue_backfill(wh: Warehouse, catalogue_feed: DataFrame, job: str = "cat
     done = {run.key for run in wh.store.runs("products")}
     new = [f for f in _file_keys(_ordered_files(feed), job) if digest(f[2]) not in done]
     if new:
-        staged, _ = _staged(wh, "staged_catalogue_feed", feed, new, job)
+        staged, _ = staged_by_file(wh, "staged_catalogue_feed", feed, new, job)
         for name, landed_at, key in new:
             ingest_catalogue_file(wh, staged.filter(F.col("feed_file") == name), name, landed_at, key)
     return wh.products()
@@ -354,7 +354,7 @@ def movement_backfill(wh: Warehouse, movement_feed: DataFrame, job: str = "movem
     new = [f for f in _file_keys(_ordered_files(feed), job) if digest(f[2]) not in done]
     if not new:
         return store.read_runs("movements", job)
-    staged, batch = _staged(wh, "staged_movement_feed", feed, new, job)
+    staged, batch = staged_by_file(wh, "staged_movement_feed", feed, new, job)
     known = {}
     for table, current in (("movements", wh.ledger), ("dead_letters", wh.dead_letters)):
         key = f"{job}-known/{table}/{batch}"
