@@ -17,27 +17,66 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+REDISTRIBUTION = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following"
+    " conditions are met [1|a] {redistributions|redistribution} of source code must retain the above copyright notice this list of"
+    " conditions and the following disclaimer [2|b] {redistributions|redistribution} in binary form must reproduce the above copyright"
+    " notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the"
+    " distribution "
+)
+ADVERTISING = (
+    "[3|c] all advertising materials mentioning features or use of this software must display the following {acknowledgement|acknowledgment}"
+    " this product includes software developed by {20} "
+)
+ENDORSEMENT = " be used to endorse or promote products derived from this software without specific prior written permission "
+NAME_CLAUSES = [
+    "[3|4|c|d] neither the {name|names} of {12} nor the names of [its|their|any|the] contributors may" + ENDORSEMENT,
+    "[3|4|c|d] the {name|names} of {12} may not" + ENDORSEMENT,
+]
+DISCLAIMER = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties"
+    " of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect"
+    " incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or services"
+    " loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict"
+    " liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the"
+    " possibility of such {damage|damages}"
+)
+
 #: Notices as licences word them. [..] may be left out; {a|b} stands for one of its choices and
-#: {n} for up to n words of any kind; all other wording must match.
+#: {n} for up to n words of any kind; all other wording must match. Licences that are their own
+#: notice are written out to their last sentence, so a text with altered conditions isn't one.
 TEMPLATES = [
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"
-            " and associated documentation files [the software] to deal in the software without restriction"),
+            " and associated documentation files [the software] to deal in the software without restriction"
+            " including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies"
+            " of the software and to permit persons to whom the software is furnished to do so subject to the following conditions"
+            " the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies"
+            " or substantial portions of the software the software is provided as is without warranty of any kind express or implied"
+            " including but not limited to the warranties of merchantability fitness for a particular purpose and {noninfringement|non infringement}"
+            " in no event shall {12} be liable for any claim damages or other liability whether in an action of contract tort or"
+            " otherwise arising from out of or in connection with the software or the use or other dealings in the software"),
     ("mit", "{licensed|released|distributed|available|published} under [the terms of] the {mit|expat|x11} {license|licence}"),
-    ("apache-2", "{licensed|released|distributed|available} under the [terms of the] apache {license|licence} [version|v] {2|2 0}"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"
-            " provided that the following conditions are met"),
+    ("apache-2", "{licensed|released|distributed|available} under the [terms of the] apache {license|licence} {2|version 2|v 2|v2} [0]"),
+    *[("bsd", REDISTRIBUTION + clauses + DISCLAIMER)
+      for clauses in ["", *NAME_CLAUSES, ADVERTISING, *[ADVERTISING + clause for clause in NAME_CLAUSES]]],
     ("gpl-2", "{licensed|released|distributed|redistribute it and or modify it} under the [terms of the] gnu general public"
-              " {license|licence} [as published by the free software foundation] [either] {version|v} 2"),
+              " {license|licence} [as published by the free software foundation] [either] {version 2|v 2|v2} [0]"),
     ("gpl-3", "{licensed|released|distributed|redistribute it and or modify it} under the [terms of the] gnu general public"
-              " {license|licence} [as published by the free software foundation] [either] {version|v} 3"),
+              " {license|licence} [as published by the free software foundation] [either] {version 3|v 3|v3} [0]"),
     ("lgpl", "{licensed|released|distributed|redistribute it and or modify it} under the [terms of the] gnu {lesser|library}"
              " general public {license|licence}"),
-    ("agpl-3", "under the [terms of the] gnu affero general public {license|licence} {8} version 3"),
-    ("mpl-2", "subject to the terms of the mozilla public {license|licence} [v|version] 2 0"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("agpl-3", "under the [terms of the] gnu affero general public {license|licence} {8} {version 3|v 3|v3} [0]"),
+    ("mpl-2", "{subject to|licensed under|released under|distributed under|available under} the [terms of the] mozilla public"
+              " {license|licence} {2 0|version 2 0|v 2 0|v2 0|version 2|v2}"),
+    ("isc", "permission to use copy modify {and|or|and or} distribute this software for any purpose with or without fee is hereby granted"
+            " provided that the above copyright notice and this permission notice appear in all copies the software is provided as is"
+            " and {12} {disclaims|disclaim} all warranties with regard to this software including all implied warranties of"
+            " merchantability and fitness in no event shall {12} be liable for any special direct indirect or consequential damages or"
+            " any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other"
+            " tortious action arising out of or in connection with the use or performance of this software"),
     ("cc-by-nc", "{licensed|released|available} under [a|the] {cc|creative commons} {by|attribution} {nc|noncommercial|non commercial}"),
     ("cc-by-sa", "{licensed|released|available} under [a|the] {cc|creative commons} {by|attribution} {sa|sharealike|share alike}"),
-    ("cc-by", "{licensed|released|available} under [a|the] {cc by|creative commons attribution} {4 0|3 0|2 0|license|licence}"),
+    ("cc-by", "{licensed|released|available} under [a|the] {cc by|creative commons attribution} {4 0|3 0|2 0|v4 0|v3 0|v2 0|license|licence}"),
     ("cc0", "{dedicated to the public domain|released} under [the] {cc0|creative commons zero}"),
 ]
 

@@ -213,6 +213,83 @@ def test_marked_regions_of_templates():
     assert found("") == []
 
 
+def labels(text):
+    automaton = licenses.NoticeAutomaton(licenses.TEMPLATES)
+    return {automaton.names[t] for t, *_ in automaton.matches(licenses.WORD.findall(text.encode().lower()))}
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Licensed under the GNU General Public License v3.0.", "gpl-3"),
+        ("licensed under the GNU General Public License, version 2", "gpl-2"),
+        ("Licensed under the Apache License v2.0", "apache-2"),
+        ("Licensed under the Apache License, Version 2.0 (the License)", "apache-2"),
+        ("licensed under the Mozilla Public License v2.0", "mpl-2"),
+        ("subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+        ("under the GNU Affero General Public License v3.0", "agpl-3"),
+    ],
+)
+def test_versions_of_notices(text, label):
+    assert labels(text) == {label}
+
+
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
+whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING,
+BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
+OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR
+CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+
+@pytest.mark.parametrize(
+    ("text", "label", "wording", "altered"),
+    [
+        (MIT, "mit", "shall be included in all copies", "may be left out of all copies"),
+        (BSD, "bsd", "must retain the above", "need not retain the above"),
+        (BSD, "bsd", "may be used to endorse", "may always be used to endorse"),
+        (ISC, "isc", "appear in all copies", "appear in paid copies"),
+    ],
+)
+def test_licences_with_altered_conditions_have_no_label(text, label, wording, altered):
+    """The altered licences are made up for this test."""
+    assert labels(text) == {label}
+    assert wording in text
+    assert labels(text.replace(wording, altered)) == set()
+
+
+def test_bsd_licences_of_two_and_four_clauses():
+    start, third = BSD.index("3. Neither"), BSD.index("THIS SOFTWARE IS")
+    advertising = (
+        "3. All advertising materials mentioning features or use of this software must display the following acknowledgement:"
+        " This product includes software developed by the Example Project.\n4"
+    )
+    assert labels(BSD[:start] + BSD[third:]) == {"bsd"}
+    assert labels(BSD[:start] + advertising + BSD[start + 1 :]) == {"bsd"}
+
+
 def test_phrases_match_a_plain_search(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
     extra = spark.createDataFrame([(-1, None), (-2, ""), (-3, "CC-BY-NC, cc by nc; Under the MIT-license under the mit license"), (-4, "é")], "doc_id long, text string")
