@@ -14,13 +14,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 #: Elements whose content isn't text of the page.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe", "select", "button"}
+RAW = {"script", "style", "title", "textarea", "noscript", "template", "svg", "iframe"}
+#: Elements whose content never belongs to an article, save for blocks if the end tag is missing.
+CONTROLS = {"button", "select", "optgroup", "option"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand in a line of text; all others begin a block.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
              " strong sub sup time tt u var wbr input".split())
 #: Elements that end with the next of their kind, and within what.
-SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
+SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 KIN = {"dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
 TAG = re.compile(
@@ -33,25 +35,34 @@ SPACE = re.compile(r"[ \t\n\r\f\v ]+")
 
 
 class Element:
-    """An element of a page; ``parent`` is its number, -1 for the page itself."""
+    """An element of a page; ``parent`` is its number, -1 for the page itself. A ``control`` is never article."""
 
-    __slots__ = ("tag", "parent", "names", "label", "chars", "linked")
+    __slots__ = ("tag", "parent", "names", "label", "control", "chars", "linked")
 
-    def __init__(self, tag: str, parent: int, names: list[str], label: bool | None):
-        self.tag, self.parent, self.names, self.label = tag, parent, names, label
+    def __init__(self, tag: str, parent: int, names: list[str], label: bool | None, control: bool = False):
+        self.tag, self.parent, self.names, self.label, self.control = tag, parent, names, label, control
         self.chars = self.linked = 0
 
 
+def self_closed(attributes: str) -> bool:
+    """Whether a tag ends with a slash that isn't the end of an unquoted value."""
+    last = re.split(r"[\s\"']", attributes)[-1]
+    return last.endswith("/") and "=" not in last
+
+
 def parse(page: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
     """The page's elements, parents first, and its blocks as (element, text) parts in page order."""
     elements, blocks = [Element("page", -1, [], False)], [[]]
     stack, open_tags = [0], Counter()
     links = at = 0
+    endless, ended = set(), set()
 
     def add_text(text: str) -> None:
         if text:
             text = html.unescape(text)
             blocks[-1].append((stack[-1], text))
+            if elements[stack[-1]].control:
+                return
             size = len(text.strip())
             elements[stack[-1]].chars += size
             elements[stack[-1]].linked += size if links else 0
@@ -84,10 +95,18 @@ def parse(page: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
             if tag == "a":
                 links = max(0, links - 1)
             elif open_tags[tag]:
-                close(depth({tag}, set()))
+                count = depth({tag}, set())
+                if tag in CONTROLS:
+                    ended.add(stack[-count])
+                close(count)
+            continue
+        if tag == "svg" and (tag in endless or self_closed(match[3] or match[6] or "")):
             continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(page, at)
+            if tag == "svg" and not end:
+                endless.add(tag)
+                continue
             at = end.end() if end else len(page)
             continue
         if tag == "br":
@@ -107,12 +126,19 @@ def parse(page: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
             continue
         if tag in SIBLINGS:
             close(depth(KIN.get(tag, {tag}), SIBLINGS[tag]))
-        elif block:
+        elif block and tag not in CONTROLS:
             close(depth({"p"}, {"table", "button"}))
-        elements.append(Element(tag, stack[-1], names, label))
+        control = tag in CONTROLS or not block and elements[stack[-1]].control
+        elements.append(Element(tag, stack[-1], names, label, control))
         open_tags[tag] += 1
         stack.append(len(elements) - 1)
     add_text(page[at:])
+    for number, element in enumerate(elements[1:], 1):
+        if elements[element.parent].control:
+            if element.parent in ended:
+                element.control, element.chars, element.linked = True, 0, 0
+                ended.add(number)
+            element.parent = elements[element.parent].parent
     return elements, blocks
 
 
@@ -141,6 +167,9 @@ class PageModel:
             elements, _ = parse(page)
             states: list[int] = []
             for element, own in zip(elements, traits(elements), strict=True):
+                if element.control:
+                    states.append(0)
+                    continue
                 above = states[element.parent] if element.parent >= 0 else 0
                 state = above if element.label is None else int(element.label)
                 states.append(state)
@@ -165,6 +194,8 @@ class PageModel:
         (a, b), (c, d) = self.tie
         sent = [(1.0, 1.0)] * len(elements)
         for number in range(len(elements) - 1, 0, -1):
+            if elements[number].control:  # known, and says nothing of what it stands in
+                continue
             rest, main = own[number]
             up = a * rest + b * main, c * rest + d * main
             sent[number] = up[0] / (up[0] + up[1]), up[1] / (up[0] + up[1])
@@ -176,6 +207,8 @@ class PageModel:
                 above[1] /= size
         found = [0.0] * len(elements)
         for number in range(1, len(elements)):
+            if elements[number].control:
+                continue
             main, (rest_sent, main_sent) = found[elements[number].parent], sent[number]
             above = (1 - main) / max(rest_sent, 1e-300), main / max(main_sent, 1e-300)
             rest = own[number][0] * (above[0] * a + above[1] * c)

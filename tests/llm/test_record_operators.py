@@ -204,6 +204,15 @@ UNSEEN = [
     (None, ""),
     ("<nav><a href=1>only a menu</a></nav>", ""),
     ("<article><p>never closed &am", "never closed &am"),
+    *[
+        (f"<body><header>{icon}<a href=/>Home</a></header><article><h1>Snow</h1><p>It is cold.</p></article><footer>us</footer>", "Snow\nIt is cold.")
+        for icon in ["<svg class='icon' />", "<svg/>", '<svg width="9"/>', "<svg><path d=''>", "<svg a=b/><title>x</title></svg>",
+                     "<button class=menu>Menu", "<select><option>English<option>German", "<button><span class=text>Menu</span></button>"]
+    ],
+    ("<article><p>Press <button class=go>Go</button> to <b>start</b>.</p><p>Wait.</p></article>", "Press\nto start.\nWait."),
+    ("<article><h1>Snow</h1><button>Share<p>It is cold.</p></article>", "Snow\nIt is cold."),
+    ("<article><p>It is cold.</p><button><div>Copy</div></button><p>Stay in.</p></article>", "It is cold.\nStay in."),
+    ("<article><h1>Snow</h1><svg/><p>It is cold.</p><select><option>1<option>2</select><p>Stay in.</p></article>", "Snow\nIt is cold.\nStay in."),
 ]
 
 
@@ -217,3 +226,4 @@ def test_deep_and_broken_pages_end():
     model = pages.default_model()
     assert model.article("<article>" * 30_000 + "deep") == "deep"
     assert model.article('<p "' * 20_000 + "<" * 1000 + "</" * 1000) == ""
+    assert model.article("<article>" + "<svg><button><select><option>" * 10_000 + "</select><p>deep") == "deep"
