@@ -23,21 +23,35 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def number_within(df: DataFrame, group: list[str], chunk: Column, order: list[str], name: str) -> DataFrame:
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or the next like it that no column of ``df`` has (case doesn't tell names apart)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def number_within(df: DataFrame, group: list[str], chunk: Column, order: list[str], name: str, amount: Column | None = None) -> DataFrame:
     """Add ``name``: each row's gapless position from 0 within its ``group``.
 
+    With ``amount``, a number of each row, it is the sum over the rows before it instead.
     ``chunk`` splits a group, which may hold a large share of all rows, into many small
-    parts that are numbered on their own; one count per part gives where it begins.
+    parts that are numbered on their own; one sum per part gives where it begins.
     Neither the group's columns nor ``chunk`` may be null.
     """
-    keys = [*group, "_chunk"]
-    rows = df.withColumn("_chunk", chunk)
-    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inside = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1
+    part, start, total = (free_name(df, n) for n in ("_chunk", "_start", "_n"))
+    keys = [*group, part]
+    rows = df.withColumn(part, chunk)
+    before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(*keys).agg(F.sum(F.lit(1) if amount is None else amount).alias(total))
+    starts = counts.select(*keys, F.coalesce(F.sum(total).over(before), F.lit(0)).alias(start))
+    inside = Window.partitionBy(*keys).orderBy(*order)
+    if amount is None:
+        at = F.row_number().over(inside) - 1
+    else:
+        at = F.coalesce(F.sum(amount).over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # The join and the numbering need the same partitioning, so wide rows are shuffled once.
-    return rows.join(starts, keys).select(*df.columns, (F.col("_start") + inside).cast("long").alias(name))
+    return rows.join(starts, keys).select(*df.columns, (F.col(start) + at).cast("long").alias(name))
 
 
 def components(edges: DataFrame) -> DataFrame:
