@@ -20,8 +20,10 @@ LEAST_BYTES = 100
 LOOKED_UP = 200_000
 #: Bytes of an archive that one task reads.
 RANGE = 16 << 20
-#: A record's header is shorter than this.
+#: Bytes read at a time until a record's header has ended.
 HEADER = 1 << 16
+#: Tasks that read archives; with more ranges, a task reads several.
+TASKS = 20_000
 
 RECORD = (
     "type string, record string, refers_to string, uri string, digest string, full_bytes long, payload binary, path string, offset long"
@@ -83,16 +85,25 @@ def _open(path: str):
     return store.open_input_file(name)
 
 
-def _header(raw: bytes) -> tuple[dict[bytes, bytes], int] | None:
-    """A record's fields and the header's size, or nothing if ``raw`` doesn't begin with one."""
-    end = raw.find(b"\r\n\r\n")
-    if end < 0 or not raw.startswith(VERSION.encode()):
+def _header(file, raw: bytearray, at: int = 0) -> tuple[dict[bytes, bytes], int] | None:
+    """Fields and size of the record header at ``at`` in ``raw``, or nothing if there is none.
+
+    A header may be of any length: ``raw`` is read on from ``file`` until one has ended.
+    """
+    seen = at
+    while (end := raw.find(b"\r\n\r\n", seen)) < 0:
+        seen = max(at, len(raw) - 3)
+        more = file.read(HEADER)
+        if not more:
+            return None
+        raw += more
+    if not raw.startswith(VERSION.encode(), at):
         return None
     fields = {}
-    for line in raw[:end].split(b"\r\n")[1:]:
+    for line in bytes(raw[at:end]).split(b"\r\n")[1:]:
         key, _, value = line.partition(b":")
         fields[key.strip().lower()] = value.strip()
-    return (fields, end + 4) if fields.get(b"content-length", b"").isdigit() else None
+    return (fields, end + 4 - at) if fields.get(b"content-length", b"").isdigit() else None
 
 
 def candidates(path: str, begin: int, end: int) -> list[tuple[int, int]]:
@@ -102,15 +113,15 @@ def candidates(path: str, begin: int, end: int) -> list[tuple[int, int]]:
     may hold text that looks like a record, so a start alone proves nothing. A chain that leads
     to no record has exit -1.
     """
+    nexts, magic = {}, VERSION.encode()
     with _open(path) as file:
         file.seek(begin)
-        raw = file.read(end - begin + HEADER)
-    nexts, magic = {}, VERSION.encode()
-    at = raw.find(magic)
-    while 0 <= at < end - begin:
-        if header := _header(raw[at : at + HEADER]):
-            nexts[begin + at] = begin + at + header[1] + int(header[0][b"content-length"]) + 4
-        at = raw.find(magic, at + 1)
+        raw = bytearray(file.read(end - begin + len(magic)))
+        at = raw.find(magic)
+        while 0 <= at < end - begin:
+            if header := _header(file, raw, at):
+                nexts[begin + at] = begin + at + header[1] + int(header[0][b"content-length"]) + 4
+            at = raw.find(magic, at + 1)
     exits: dict[int, int] = {}
     for start in sorted(nexts, reverse=True):
         after = nexts[start]
@@ -124,8 +135,7 @@ def records(path: str, start: int, end: int) -> Iterator[tuple]:
         size = file.size()
         while start < min(end, size):
             file.seek(start)
-            head = file.read(HEADER)
-            fields, header = _header(head)
+            fields, header = _header(file, bytearray())
             length = int(fields[b"content-length"])
             file.seek(start + header)
             block = file.read(length)
@@ -169,14 +179,15 @@ def read_archives(spark, path: str, range_bytes: int = RANGE) -> DataFrame:
 
     Columns: type, record and refers_to (record ids), uri, digest, full_bytes (of the payload,
     also where a revisit leaves it out), payload, path and offset. Large archives are read by
-    many tasks, which rely only on records that ``record_starts`` has verified.
+    many tasks, which rely only on records that ``record_starts`` has verified. Headers may have any length.
     """
     listed = spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
-    most = listed.agg(F.max("length")).first()[0] or 0
+    most, count = listed.agg(F.max("length"), F.sum(F.ceil(F.col("length") / range_bytes))).first()
+    tasks = max(1, min(count or 0, TASKS))  # a number, or Spark would merge the short list of ranges into one task
     begins = F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
     ranges = listed.select("path", "length", begins.alias("begin"))
-    ranges = ranges.select("path", "begin", F.least("length", F.col("begin") + range_bytes).alias("end")).repartition("path", "begin")
-    starts = record_starts(ranges, 1 + most // range_bytes).repartition("path", "start")
+    ranges = ranges.select("path", "begin", F.least("length", F.col("begin") + range_bytes).alias("end")).repartition(tasks, "path", "begin")
+    starts = record_starts(ranges, 1 + (most or 0) // range_bytes).repartition(tasks, "path", "start")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

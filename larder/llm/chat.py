@@ -58,7 +58,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return ended.join(passed, longer, "left_anti").select("conv_id", "turns", "copies")
 
 
-def render_conversations(turns: DataFrame) -> DataFrame:
+def render_conversations(turns: DataFrame, part_turns: int = PART) -> DataFrame:
     """Conversations worth training on, as text: conv_id, part, turns, copies, text.
 
     Logs often hold a conversation again after each turn; only its longest state stays.
@@ -66,13 +66,13 @@ def render_conversations(turns: DataFrame) -> DataFrame:
     markers inside a text get a space, so they can't end a turn. Turns follow their number;
     a turn logged twice with the same content counts once, and one without conv_id belongs to
     no conversation. A turn without number comes first. A null role is ``unknown``, a null
-    text is empty. ``part`` is 0 but for conversations of over PART turns, which are rendered
-    in parts so that no row grows without bound.
+    text is empty. ``part`` is 0 but for conversations whose turns reach the number ``part_turns``, which are
+    rendered in parts so that no row grows without bound.
     """
     kept = maximal_conversations(turns)
     quoted = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1|>")
     line = F.concat(F.lit("<|im_start|>"), F.coalesce("role", F.lit("unknown")), F.lit("\n"), quoted, F.lit("<|im_end|>\n"))
-    lines = turns.select("conv_id", "turn", F.coalesce(F.floor(F.col("turn") / PART), F.lit(0)).alias("part"), line.alias("line"))
+    lines = turns.select("conv_id", "turn", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"), line.alias("line"))
     texts = (
         lines.join(kept.select("conv_id"), "conv_id", "left_semi")
         .groupBy("conv_id", "part")

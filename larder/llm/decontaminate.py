@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.05
-#: Shorter items are no evidence inside a longer text; they match only a text that is the item.
+#: Shorter items are searched for word by word, without edits.
 LEAST_CHARS = 40
+#: Different words that a short item needs to be evidence inside a longer text; two characters
+#: of a script without spaces count as one word. With fewer, it matches only a text that is the item.
+LEAST_WORDS = 4
 #: Characters of items that are searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 
 WORDS = re.compile(r"[^\W_]+")
+#: Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and ideographs.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def plain(text: str | None) -> str:
@@ -26,6 +31,18 @@ def plain(text: str | None) -> str:
     return " ".join(WORDS.findall((text or "").lower()))
 
 
+def is_evidence(item: str) -> bool:
+    """Whether a short item, in plain words, is unlikely to stand in a text by chance."""
+    return len(set(UNSPACED.sub(" ", item).split())) + len(set(UNSPACED.findall(item))) / 2 >= LEAST_WORDS
+
+
+def stands_alone(text: str, begin: int, end: int) -> bool:
+    """Whether ``text[begin:end]`` cuts no word of the text."""
+    return (begin == 0 or text[begin - 1] == " " or bool(UNSPACED.match(text[begin]))) and (
+        end == len(text) or text[end] == " " or bool(UNSPACED.match(text[end - 1]))
+    )
+
+
 def pieces_of(item: str, budget: int) -> list[tuple[int, str]]:
     """Cut ``item`` into ``budget + 1`` pieces with their offsets.
 
@@ -77,6 +94,8 @@ class ItemSearch:
             if len(text) >= LEAST_CHARS:
                 for offset, piece in pieces_of(text, self.budgets[i]):
                     found.setdefault(piece, []).append((i, offset))
+            elif is_evidence(text):
+                found.setdefault(text, []).append((i, -1))
         self.pieces = ahocorasick.Automaton()
         for piece, places in found.items():
             self.pieces.add_word(piece, (len(piece), places))
@@ -89,9 +108,14 @@ class ItemSearch:
             self._compile()
         text = plain(text)
         windows: dict[int, list[list[int]]] = {}
+        found = {}
         if len(self.pieces):
             for end, (size, places) in self.pieces.iter(text):
                 for i, offset in places:
+                    if offset < 0:
+                        if stands_alone(text, end + 1 - size, end + 1):
+                            found[self.items[i][0]] = 0
+                        continue
                     begin = end + 1 - size - offset - self.budgets[i]
                     until = begin + len(self.items[i][1]) + 2 * self.budgets[i]
                     spans = windows.setdefault(i, [])
@@ -99,7 +123,6 @@ class ItemSearch:
                         spans[-1] = [min(begin, spans[-1][0]), max(until, spans[-1][1])]
                     else:
                         spans.append([begin, until])
-        found = {}
         for i, spans in windows.items():
             item_id, item = self.items[i]
             edits = min(0 if item in text[max(0, a) : b] else nearest(item, text[max(0, a) : b])[0] for a, b in spans)
@@ -133,8 +156,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT
     """Benchmark items found in documents: doc_id, item_id and edits, one row for each pair.
 
     Both sides are compared as lower-cased words, so case, punctuation and spacing never hide
-    an item; beyond that, ``edit_share`` edits a character are allowed. Null and empty texts
-    match nothing. ``benchmark`` is the query set: it is searched for in blocks of bounded
+    an item; beyond that, ``edit_share`` edits a character are allowed. Items under LEAST_CHARS
+    characters must stand there word by word, and those of fewer than LEAST_WORDS different words match
+    only documents that hold nothing else. Null and empty texts match nothing. ``benchmark`` is the query set: it is searched for in blocks of bounded
     size, each with one pass over the documents and no shuffle.
     """
 

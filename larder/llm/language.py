@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+#: Characters that count as alphanumeric but are neither letters nor digits, such as fractions and raised numbers.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
 #: Runs of letters; whatever stands between them says little about the language.
-LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are scored in parts of so many bytes.
+LETTERS = re.compile(f"[^\\W\\d_{SIGNS}]+")
+#: Words of up to so many bytes are scored many at a time, longer ones each on its own.
 PART = 32
+#: Longer words aren't remembered.
+LONGEST = 1_000
 #: Words a Python worker remembers the scores of.
 REMEMBERED = 400_000
 #: Words of several texts are scored together, about so many at a time.
@@ -113,10 +118,42 @@ class Lattice:
         return found
 
 
-def parts_of(word: str) -> list[bytes]:
+def spaced(word: str) -> bytes:
     """The word's bytes after a space, as pieces that begin a word have one."""
-    spaced = b" " + word.encode("utf-8", "surrogatepass")
-    return [spaced[i : i + PART] for i in range(0, len(spaced), PART)]
+    return b" " + word.encode("utf-8", "surrogatepass")
+
+
+def parts_of(word: str) -> list[bytes]:
+    """The word's bytes to learn from; of a long word, in parts that cut no character."""
+    whole, parts = spaced(word), []
+    while len(whole) > PART:
+        end = next(i for i in range(PART, 0, -1) if whole[i] & 0xC0 != 0x80)
+        parts.append(whole[:end])
+        whole = whole[end:]
+    return [*parts, whole]
+
+
+def log_total(word: bytes, trie: Trie, chances: np.ndarray) -> np.ndarray:
+    """Logarithm of the summed probability of all segmentations of a word of any length.
+
+    The sums are carried along the word, and scaled down on the way so that none gets too small.
+    """
+    columns = trie.column[np.frombuffer(word, np.uint8)]
+    reach = {0: np.ones(chances.shape[1])}
+    scale = np.zeros(chances.shape[1])
+    for start in range(len(word)):
+        here = reach.pop(start)
+        scale += np.log(here)
+        for end in list(reach):
+            reach[end] = reach[end] / here
+        state = 0
+        for end in range(start, len(word)):
+            state = trie.moves[state, columns[end]]
+            if state < 0:
+                break
+            if (piece := trie.piece[state]) >= 0:
+                reach[end + 1] = reach.get(end + 1, 0) + chances[piece]
+    return scale + np.log(reach[len(word)])
 
 
 @dataclass
@@ -157,14 +194,13 @@ class LanguageModel:
         if len(self._known) + len(new) > REMEMBERED:
             self._known, self._logs, new = {}, [], list(words)
         new.sort(key=len)
-        for begin in range(0, len(new), 5_000):
-            group = new[begin : begin + 5_000]
-            parts = [parts_of(w) for w in group]
-            logs = np.log(Lattice([p for ps in parts for p in ps], self._trie).totals(self.chances))
-            first = np.cumsum([0, *map(len, parts[:-1])])
-            at = sum(map(len, self._logs))
-            self._known.update(zip(group, range(at, at + len(group)), strict=True))
-            self._logs.append(np.add.reduceat(logs, first))
+        at = sum(map(len, self._logs))
+        short = [w for w in new if len(spaced(w)) <= PART]
+        for begin in range(0, len(short), 5_000):
+            self._logs.append(np.log(Lattice([spaced(w) for w in short[begin : begin + 5_000]], self._trie).totals(self.chances)))
+        long = [w for w in new if len(spaced(w)) > PART]
+        self._logs += [log_total(spaced(w), self._trie, self.chances)[None] for w in long]
+        self._known.update(zip(short + long, range(at, at + len(new)), strict=True))
         self._logs = [np.concatenate(self._logs)] if new else self._logs
 
     def predict(self, texts: Iterable[str | None]) -> list[tuple[str, float]]:
@@ -193,6 +229,8 @@ class LanguageModel:
             logs = self._logs[0][rows].sum(axis=0)
             best = int(logs.argmax())
             found.append((self.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
+        for word in {word for words in texts for word in words if len(word) > LONGEST}:
+            del self._known[word]
         return found
 
 

@@ -92,8 +92,8 @@ def mix_sources(
     gets, and a permutation of the source's blocks which ones.
 
     Documents without words are never drawn. Rows that repeat a key are documents of their own.
-    Each source sends a few numbers to the driver. ``docs`` is read twice and
-    shuffled once, so keep texts out of it unless they are to be written.
+    Each source sends a few numbers to the driver. ``docs`` is read several times,
+    so pass a written table, and shuffled once, so keep texts out of it unless they are to be written.
     """
     if shards < 1 or most < 1 or min(weights, default=0) <= 0:
         raise ValueError("there must be a shard, positive weights, and room for every document")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_right, insort
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil
 from struct import pack
 from unicodedata import is_normalized
@@ -17,18 +18,22 @@ from pyspark.sql import functions as F
 from larder.llm.shared import materialise, number_within
 
 CAPACITY = 4096
-#: Words a Python worker remembers the token ids of.
-REMEMBERED = 1_200_000
+#: Words a Python worker remembers the token ids of, and their longest length.
+REMEMBERED, LONGEST = 1_200_000, 40
 #: Marks that tokenizers split from the letters before them.
 MARKS = ".,;:!?*%&$#|"
-#: Fillings compared for one sequence, and steps of one search before the best plan so far is kept.
-FILLINGS = 24
-STEPS = 50_000
+#: Lengths one search looks at before the best plan so far is kept.
+WORK = 10_000_000
 
-Filling = tuple[int, ...]
+#: How many documents of which lengths share a sequence, longest first.
+Filling = tuple[tuple[int, int], ...]
 Plan = list[tuple[Filling, int]]
 
 
+def tokens_in(filling: Filling) -> int:
+    return sum(length * n for length, n in filling)
+
+
 class Letters(dict):
     """How a tokenizer's model sees each letter, found out when the letter first occurs."""
 
@@ -64,7 +69,12 @@ class WordTokenizer:
             self.known.clear()
         self._encode_whole([mark for mark in {word[len(word.rstrip(MARKS)) :] for word in every} if mark not in self.known])
         self._encode_whole([word for word in every if word not in self.known and not self._encode_letters(word)])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in every:
+            if len(word) > LONGEST:
+                self.known.pop(word, None)
+                self.known.pop(word.rstrip(MARKS).lower(), None)
+        return found
 
     def _encode_letters(self, word: str) -> bool:
         """Remember the ids of a word of letters and marks; other words are left alone.
@@ -130,7 +140,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
     groups: dict[int, list[tuple[Filling, int]]] = {}
 
     def keep(filling: Filling, times: int) -> None:
-        room = capacity - sum(filling)
+        room = capacity - tokens_in(filling)
         if room not in groups:
             groups[room] = []
             insort(open_rooms, room)
@@ -143,9 +153,9 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
             if at == len(open_rooms):
                 each = capacity // length
                 if left >= each:
-                    keep((length,) * each, left // each)
+                    keep(((length, each),), left // each)
                 if left % each:
-                    keep((length,) * (left % each), 1)
+                    keep(((length, left % each),), 1)
                 break
             room = open_rooms[at]
             filling, times = groups[room].pop()
@@ -154,93 +164,114 @@ def best_fit(counts: dict[int, int], capacity: int) -> Plan:
                 open_rooms.pop(at)
             each = min(room // length, left)
             used = min(times, left // each)
-            keep(filling + (length,) * each, used)
+            keep((*filling, (length, each)), used)
             if times > used:
                 keep(filling, times - used)
             left -= used * each
     return [group for room in open_rooms for group in groups[room]]
 
 
-def fillings(counts: dict[int, int], lengths: list[int], first: int, capacity: int) -> list[Filling]:
-    """Undominated ways to fill a sequence around its longest document, least waste first.
+def fillings(counts: dict[int, int], lengths: list[int], capacity: int) -> Iterator[Filling]:
+    """All undominated ways to fill a sequence around its longest document, least waste first.
 
-    A filling is dominated if a longer document fits in place of one of its own, or one more
-    fits beside them; the search takes the longest that fits first and never leaves such room.
+    Bit sets hold which sums the shortest lengths can reach, so that only fillings that exist are
+    followed up, those with longer documents first. A filling is dominated if a document fits beside
+    it, or a longer one fits in place of one of its own. ``counts`` and ``lengths`` (sorted)
+    must not change while fillings are drawn.
     """
-    found: list[tuple[int, Filling]] = []
-
-    def extend(filling: Filling, room: int, at: int) -> bool:
-        at = min(at, bisect_right(lengths, room))
-        tried = 0
-        while at and tried < 3:
-            length = lengths[at - 1]
-            if counts[length] > filling.count(length):
-                tried += 1
-                if extend((*filling, length), room - length, at):
-                    return True
+    first, room = lengths[-1], capacity - lengths[-1]
+    usable = lengths[: bisect_right(lengths, room)]
+    spare = [counts[length] - (length == first) for length in usable]
+    every, sums = (1 << room + 1) - 1, [1]
+    for length, n in zip(usable, spare, strict=True):
+        reached, step, n = sums[-1], 1, min(n, room // length)
+        while n:
+            step = min(step, n)
+            reached |= reached << length * step & every
+            n -= step
+            step *= 2
+        sums.append(reached)
+
+    def split(total: int, at: int) -> Iterator[Filling]:
+        """Ways to reach ``total`` with the first ``at`` lengths; as deep as a filling has lengths."""
+        at = min(at, bisect_right(usable, total))
+        while at:
+            length = usable[at - 1]
             at -= 1
-        if not tried:
-            found.append((room, filling))
-        return len(found) >= FILLINGS or not room
-
-    extend((first,), capacity - first, len(lengths))
-    least: dict[Filling, int] = {filling: room for room, filling in found}
-    return sorted(least, key=lambda f: (least[f], tuple(-x for x in f)))
-
-
-def complete_bins(counts: dict[int, int], capacity: int = CAPACITY) -> Plan:
+            for n in range(min(spare[at], total // length), 0, -1):
+                if sums[at] >> total - n * length & 1:
+                    for rest in split(total - n * length, at):
+                        yield ((length, n), *rest)
+            if not sums[at] >> total & 1:
+                return
+        if not total:
+            yield ()
+
+    def dominated(filling: Filling, waste: int) -> bool:
+        used = dict(filling)
+        free = [length for length, n in zip(usable, spare, strict=True) if n > used.get(length, 0)]
+        if free and free[0] <= waste:
+            return True
+        return any(bisect_right(free, length + waste) > bisect_right(free, length) for length in used)
+
+    left = sums[-1]
+    while left:
+        total = left.bit_length() - 1
+        left ^= 1 << total
+        for rest in split(total, len(usable)):
+            if total == room or not dominated(rest, room - total):
+                yield ((first, 1 + rest[0][1]), *rest[1:]) if rest and rest[0][0] == first else ((first, 1), *rest)
+
+
+def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, work: int = WORK) -> Plan:
     """Plan sequences for (length: how many) by bin completion, branch and bound.
 
-    The best-fit plan is the first incumbent. Around the longest document left, each
-    undominated filling is tried, used as often as the counts allow, and given up once the
-    waste so far rules out fewer sequences than the incumbent's. The search ends when the
-    lower bound is met or after STEPS fillings; the incumbent is then the plan.
+    The best-fit plan is the first incumbent. Around the longest document left, the
+    undominated fillings are tried one after another, each as often as the counts allow, and
+    given up once the waste so far rules out fewer sequences than the incumbent's. The search
+    ends when the lower bound is met or after about ``work`` lengths looked at; the best plan
+    found is returned, so no document is ever left out.
     """
     plan = best_fit(counts, capacity)
     total = sum(length * n for length, n in counts.items())
     least = max(ceil(total / capacity), sum(n for length, n in counts.items() if 2 * length > capacity))
     size = sum(times for _, times in plan)
-    if size == least:
-        return plan
     left = {length: n for length, n in counts.items() if n}
     lengths = sorted(left)
     chosen: Plan = []
-    waste, steps = 0, 0
-    branches = [iter(fillings(left, lengths, lengths[-1], capacity))]
+    tried, waste, done = [0], 0, 0  # tried: fillings drawn at each level; they are drawn again when the search returns
 
     def take(filling: Filling, times: int) -> None:
-        for length in set(filling):
+        for length, n in filling:
             before = left.get(length, 0)
-            left[length] = before - times * filling.count(length)
+            left[length] = before - times * n
             if not left[length]:
                 lengths.remove(length)
             elif not before:
                 insort(lengths, length)
 
-    while branches and steps < STEPS and size > least:
-        filling = next(branches[-1], None)
-        if filling is None:
-            branches.pop()
-            if chosen:
-                undone, times = chosen.pop()
-                take(undone, -times)
-                waste -= times * (capacity - sum(undone))
-            continue
-        steps += 1
-        times = min(left[length] // filling.count(length) for length in set(filling))
-        lost = times * (capacity - sum(filling))
-        if waste + lost > (size - 1) * capacity - total and times > 1:
-            times, lost = 1, capacity - sum(filling)
-        if waste + lost > (size - 1) * capacity - total:
-            continue
-        take(filling, times)
-        chosen.append((filling, times))
-        waste += lost
-        if lengths:
-            branches.append(iter(fillings(left, lengths, lengths[-1], capacity)))
-        else:
-            plan, size = list(chosen), sum(times for _, times in chosen)
-            branches.append(iter(()))
+    while tried and size > least and done < work:
+        filling = next(islice(fillings(left, lengths, capacity), tried[-1], None), None) if lengths else None
+        done += (len(lengths) + 10) * (tried[-1] + 1)
+        if filling is not None:
+            tried[-1] += 1
+            times = min(left[length] // n for length, n in filling)
+            lost, most = capacity - tokens_in(filling), (size - 1) * capacity - total - waste
+            if lost <= most:
+                times = min(times, most // lost) if lost else times
+                take(filling, times)
+                chosen.append((filling, times))
+                waste += times * lost
+                tried.append(0)
+                if lengths:
+                    continue
+                plan, size = list(chosen), sum(times for _, times in chosen)
+        # Nothing is left to pack, or the next filling wastes too much, as then do all after it.
+        tried.pop()
+        if chosen:
+            undone, times = chosen.pop()
+            take(undone, -times)
+            waste -= times * (capacity - tokens_in(undone))
     return plan
 
 
@@ -254,8 +285,7 @@ def _places(plan: Plan) -> dict[int, np.ndarray]:
     sequence = 0
     for filling, times in plan:
         offset = 0
-        for length in sorted(set(filling), reverse=True):
-            each = filling.count(length)
+        for length, each in filling:
             runs.setdefault(length, []).append((ranks.get(length, 0), sequence, each, offset))
             ranks[length] = ranks.get(length, 0) + times * each
             offset += each * length

@@ -25,6 +25,9 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 SIBLINGS = {"li": {"ul", "ol", "menu"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "option": {"select"}}
 KIN = {"dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
+#: Elements that tell what they stand in.
+TELLING = {"h1", "article", "main", "nav", "footer", "aside"}
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)(?:>|\Z)",
     re.S,
@@ -143,14 +146,18 @@ def parse(page: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
 
 
 def traits(elements: list[Element]) -> list[list[str]]:
-    """What the model knows of each element: its tag, class and id words, and share of links."""
+    """What the model knows of each element: its tag, class and id words, share of links, and what stands right in it."""
     chars, linked = [e.chars for e in elements], [e.linked for e in elements]
     for number in range(len(elements) - 1, 0, -1):
         chars[elements[number].parent] += chars[number]
         linked[elements[number].parent] += linked[number]
+    inside: list[dict[str, None]] = [{} for _ in elements]
+    for e in elements[1:]:
+        if e.tag in TELLING:
+            inside[e.parent][f"holds {e.tag}"] = None
     return [
-        [f"tag {e.tag}", "links" if 2 * li > c else "text" if c else "empty", *dict.fromkeys(f"name {n}" for n in e.names)]
-        for e, c, li in zip(elements, chars, linked, strict=True)
+        [f"tag {e.tag}", "links" if 2 * li > c else "text" if c else "empty", *dict.fromkeys(f"name {n}" for n in e.names), *held]
+        for e, c, li, held in zip(elements, chars, linked, inside, strict=True)
     ]
 
 

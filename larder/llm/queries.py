@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import archives, chat, decontaminate, language, licenses, mixing, packing, pages, search, sharding, simhash
-from larder.llm.shared import table
+from larder.llm.shared import materialise, table
 from larder.session import fresh_dir
 
 SHARDS = 24
@@ -113,5 +113,5 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into a mixture of the sources by weight."""
     docs = table(spark, folder, "documents").select("doc_id", "source", mixing.words_in(F.col("text")).alias("words"))
     taken = F.aggregate("draws", F.lit(0).cast("long"), lambda sum_, draw: sum_ + draw["words"])
-    mixed = mixing.mix_sources(docs, F.col("words"), SHARDS)
+    mixed = mixing.mix_sources(materialise(docs, "sizes"), F.col("words"), SHARDS)
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), F.col("draws.shard").alias("shards"))

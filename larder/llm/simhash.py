@@ -125,5 +125,9 @@ def without_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bit
     their whole group has none.
     """
     found = near_duplicates(docs, words_per_shingle, max_bits)
-    first = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = materialise(found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "firsts")
+    # Equal keys in the join and the comparison, so that texts are shuffled once at most.
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    if first.where("doc_id is null").limit(1).count():
+        kept = kept.unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    return kept

@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from larder.llm import archives, chat, pages, search, sharding
@@ -51,6 +52,29 @@ def test_keys_move_only_into_the_new_shard(spark, shards):
         assert abs(len(own) - 20_000 / shards) < 6 * math.sqrt(20_000 / shards)
 
 
+def plain_shard(key, shards):
+    """Jump by jump from shard 0; the draw for a jump is the engine's 64-bit hash of key and shard."""
+    shard = ahead = 0
+    while ahead < shards:
+        shard = ahead
+        state = hashed(shard, hashed(key, 42))
+        ahead = int((shard + 1) / (((state >> 11) + 1) / (1 << 53)))
+    return shard
+
+
+def hashed(value, seed):
+    """Spark's xxhash64 of a long: XXH64 of its eight little-endian bytes."""
+    return xxhash.xxh64_intdigest(value.to_bytes(8, "little", signed=True), seed)
+
+
+@pytest.mark.parametrize("shards", [1, 7, 24, 25, 300])
+def test_shards_equal_plain_jumps(spark, shards):
+    keys = [*range(-50, 2_000), 1 << 62, -(1 << 63)]
+    rows = spark.createDataFrame([(k,) for k in keys], "key long")
+    found = {r["key"]: r["shard"] for r in rows.select("key", sharding.shard_of(F.col("key"), shards).alias("shard")).collect()}
+    assert found == {key: plain_shard(key, shards) for key in keys}
+
+
 def test_more_jumps_than_usual_give_the_same_shards(spark, monkeypatch):
     rows = spark.range(3_000)
     whole = rows.select(sharding.shard_of(F.col("id"), 20)).collect()
@@ -163,6 +187,23 @@ def test_archives_give_back_every_page(spark, scratch):
         assert wanted == Counter((r["type"], r["record"], r["refers_to"], r["digest"].partition(":")[2], r["full_bytes"], bytes(r["payload"])) for r in found)
 
 
+@pytest.mark.parametrize("first", [True, False])
+def test_headers_of_any_length(spark, scratch, first):
+    urls = ["http://a.example/" + "u" * 100_000, *[f"http://a.example/{i}" for i in range(32)]]
+    rows = [(i, url, f"page {i} " * 50) for i, url in enumerate(urls if first else urls[1:17] + urls[:1] + urls[17:])]
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/long")
+    for size in (1_000, 50_000, archives.RANGE):
+        found = archives.read_archives(spark, f"{scratch}/long", size).collect()
+        assert sorted((r["uri"], bytes(r["payload"]).decode()) for r in found) == sorted((url, html) for _, url, html in rows)
+
+
+def test_many_ranges_are_read_by_many_tasks(spark, scratch):
+    pages = spark.range(400).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.concat(F.lit("page " * 60), "id").alias("html"))
+    archives.write_archives(pages, f"{scratch}/many")
+    found = archives.read_archives(spark, f"{scratch}/many", 5_000).groupBy(F.spark_partition_id()).count().collect()
+    assert len(found) > 10 and sum(r["count"] for r in found) == 400
+
+
 def test_no_pages_leave_readable_archives(spark, scratch):
     archives.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
     assert archives.read_archives(spark, f"{scratch}/none").count() == 0
@@ -212,6 +253,8 @@ UNSEEN = [
     ("<article><p>Press <button class=go>Go</button> to <b>start</b>.</p><p>Wait.</p></article>", "Press\nto start.\nWait."),
     ("<article><h1>Snow</h1><button>Share<p>It is cold.</p></article>", "Snow\nIt is cold."),
     ("<article><p>It is cold.</p><button><div>Copy</div></button><p>Stay in.</p></article>", "It is cold.\nStay in."),
+    ("<nav><a href=/>Home</a></nav><main><h1>Bees</h1><p>Bees fly far.</p><form><p>Sign up for our letter.</p><input></form></main>", "Bees\nBees fly far."),
+    ("<article><h1>Bees</h1><p>Bees fly far.</p><div class=advertisement>Buy honey now.</div><p>They dance.</p></article>", "Bees\nBees fly far.\nThey dance."),
     ("<article><h1>Snow</h1><svg/><p>It is cold.</p><select><option>1<option>2</select><p>Stay in.</p></article>", "Snow\nIt is cold.\nStay in."),
 ]
 
@@ -222,6 +265,19 @@ def test_articles_of_unseen_pages(spark):
     assert [r["text"] for r in found] == [text for _, text in UNSEEN]
 
 
+def test_most_labelled_pages_are_learned_from_the_others():
+    labelled = pages.files("larder.llm").joinpath("labelled_pages.html").read_text(encoding="utf-8").split('<hr class="page">')
+    right = 0
+    for i, page in enumerate(labelled):
+        elements, blocks = pages.parse(page)
+        main: list[bool] = []
+        for e in elements:
+            main.append(not e.control and (e.label if e.label is not None else e.parent >= 0 and main[e.parent]))
+        lines = (" ".join("".join(text for number, text in block if main[number]).split()) for block in blocks)
+        right += pages.PageModel(labelled[:i] + labelled[i + 1 :]).article(page) == "\n".join(line for line in lines if line)
+    assert right >= 0.75 * len(labelled)
+
+
 def test_deep_and_broken_pages_end():
     model = pages.default_model()
     assert model.article("<article>" * 30_000 + "deep") == "deep"

@@ -59,6 +59,19 @@ def test_forward_sums_all_segmentations():
             assert found[k] == pytest.approx(plain)
 
 
+def test_long_words_are_summed_whole():
+    """The sum carried along a word equals the lattice's, and parts to learn from cut no character."""
+    pieces = [*[bytes([b]) for b in " ab".encode()], b"ab", b"aba", b"ba" * 5]
+    chances = np.random.default_rng(3).dirichlet(np.ones(len(pieces)), 2).T
+    words = [b" " + bytes(random.Random(i).choices(b"ab", k=n)) for i, n in enumerate([1, 7, 60, 200])]
+    trie = Trie(pieces)
+    for word, total in zip(words, Lattice(words, trie).totals(chances), strict=True):
+        assert language.log_total(word, trie, chances) == pytest.approx(np.log(total))
+    assert np.isfinite(language.log_total(b" " + b"ab" * 5_000, trie, chances)).all()
+    parts = language.parts_of("\u6587\u5b57" * 40)
+    assert "".join(p.decode() for p in parts) == " " + "\u6587\u5b57" * 40 and max(map(len, parts)) <= language.PART
+
+
 def test_expected_counts_match_listed_segmentations():
     pieces = [b" ", b"a", b"b", b"ab", b" a"]
     chances = np.array([0.3, 0.2, 0.2, 0.2, 0.1])
@@ -80,7 +93,7 @@ def test_language_of_held_out_documents(spark):
 
 def test_language_of_odd_texts(spark):
     rows = [(i, t, "en" if i % 2 else "de", None) for i, t in enumerate(["der Hund und die Katze", "the dog and the cat"] * 20)]
-    odd = [(100, None, "en", None), (101, "", None, None), (102, "12 $$ 3", "de", None), (103, "the cat " * 50_000, None, None), (None, "x" * 999, "en", None)]
+    odd = [(100, None, "en", None), (101, "", None, None), (102, "12 $$ 3 \u00bd \u00b2 \u2460", "de", None), (103, "the cat " * 50_000, None, None), (None, "x" * 999, "en", None)]
     docs = spark.createDataFrame(rows + odd, DOCS)
     model = language.fit_language_model(docs, VOCABULARY)
     found = {r["doc_id"]: r["f"] for r in docs.select("doc_id", language.language_of(F.col("text"), model).alias("f")).collect()}
@@ -197,6 +210,15 @@ def test_contaminated_documents_match_all_pairs(spark, monkeypatch, block):
     assert decontaminate.contaminated(docs, benchmark.where("false")).count() == 0
 
 
+def test_short_items_are_found_word_by_word(spark):
+    items = ["Who wrote the Iliad?", "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc", "the end", "to be or"]
+    texts = ["Quiz. who wrote the iliad (1 point)", "Who wrote the Iliads?", "\u8bf7\u95ee\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\u5440", "This is the end of it.", "The end!", "to be or not"]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS)
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contaminated(docs, benchmark).collect()
+    assert {tuple(r) for r in found} == {(0, 0, 0), (2, 1, 0), (4, 2, 0)}
+
+
 # --- licences ---------------------------------------------------------------------------
 
 
@@ -330,11 +352,33 @@ def test_plans_use_the_fewest_sequences():
         capacity = rng.choice([10, 17, 30])
         sizes = [rng.randint(1, capacity) for _ in range(rng.randint(1, 7))]
         plan = packing.complete_bins(dict(Counter(sizes)), capacity)
-        assert sorted(x for filling, times in plan for x in filling * times) == sorted(sizes)
-        assert all(sum(filling) <= capacity for filling, _ in plan)
+        assert sorted(x for filling, times in plan for length, n in filling for x in [length] * n * times) == sorted(sizes)
+        assert all(packing.tokens_in(filling) <= capacity for filling, _ in plan)
         assert sum(times for _, times in plan) == fewest(sizes, capacity)
 
 
+@pytest.mark.parametrize(("sequences", "most"), [(20, 20), (100, 103), (400, 412)])
+def test_search_beats_best_fit(sequences, most):
+    """Three pieces of over a quarter fill each sequence exactly; best-fit needs about a tenth more."""
+    rng, counts = random.Random(3), Counter()
+    for _ in range(sequences):
+        a = rng.randint(1024, 1500)
+        b = rng.randint(1024, 2048 - (a - 1024))
+        counts.update([a, b, 4096 - a - b])
+    plan = packing.complete_bins(counts)
+    packed = Counter()
+    for filling, times in plan:
+        for length, n in filling:
+            packed[length] += n * times
+    assert packed == counts
+    assert sum(times for _, times in plan) <= most < sum(times for _, times in packing.best_fit(counts, 4096))
+
+
+def test_many_small_pieces_share_a_sequence():
+    assert sum(times for _, times in packing.complete_bins({3: 4096})) == 4
+    assert sum(times for _, times in packing.complete_bins({1: 9000, 1500: 5, 1400: 5, 1300: 5})) == 8
+
+
 def test_packed_sequences_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
