@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, one written stage after another."""
+"""From raw documents to packed training sequences, one written stage after another.
+
+Every stage takes documents with any columns, of which it reads doc_id, text and lang, and all
+but the last return them unchanged. Null texts have no language, so the first stage drops them.
+Rows that repeat both doc_id and text leave the second stage once. An empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -10,15 +15,11 @@ from larder.llm.queries import tokenizer_file
 from larder.llm.shared import table
 from larder.session import fresh_dir
 
-#: Documents whose language is less certain than this are rejected.
-LEAST_SCORE = 0.5
-
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language the labelled ones teach; those without letters go."""
+    """Documents in a language that the labelled ones teach, however short; those without a letter go."""
     model = language.fit_language_model(docs, tokenizer_file(language.VOCABULARY))
-    found = language.language_of(F.col("text"), model)
-    return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= LEAST_SCORE))
+    return docs.where(language.language_of(F.col("text"), model)["lang"] != language.UNKNOWN)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
