@@ -172,7 +172,7 @@ MOVEMENT_V1 = Contract(
         Check(
             "quantity",
             "OUT requires quantity < 0",
-            lambda v: ~((v["movement_type"] == "OUT") & (v["quantity"] > 0)),
+            lambda v: ~((v["movement_type"] == "OUT") & (v["quantity"] >= 0)),
         ),
     ),
 )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from larder.functions.joins import flag_membership, keys_present
 from larder.functions.rows import asc, first_per_key, month_label, month_start, ntz_literal
 from larder.operators.contracts import PENDING, UNKNOWN_SKU
-from larder.operators.tables import one_movement_per_id
+from larder.operators.tables import is_complete, one_movement_per_id
 from larder.operators.validate import (
     catalogue_ingest_checks,
     movement_ingest_checks,
@@ -172,15 +172,15 @@ def pending(dead_letters: DataFrame) -> DataFrame:
 
 
 def pending_dead_letters(dead_letters: DataFrame) -> DataFrame:
-    """Parked movements still waiting for their product, in parking order."""
+    """Parked movements still waiting for their product, in parking order, which is that of their ids."""
     return pending(dead_letters).select(
-        "id", "movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at", "rejected_at"
-    ).orderBy("rejected_at", "movement_id", "id").drop("rejected_at")
+        "id", "movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"
+    ).orderBy("id")
 
 
 PENDING_DEAD_LETTERS_SQL = """
 SELECT id, movement_id, sku, movement_type, quantity, reason, occurred_at
-FROM dead_letters WHERE status = 'PENDING' ORDER BY rejected_at NULLS FIRST, movement_id NULLS FIRST, id
+FROM dead_letters WHERE status = 'PENDING' ORDER BY id
 """
 
 
@@ -238,8 +238,8 @@ FROM dead_letters WHERE status = 'PENDING' GROUP BY sku
 
 
 def replay_candidates(dead_letters: DataFrame) -> DataFrame:
-    """Pending rows reduced to one per movement id, as a replay chooses them."""
-    rows = pending(dead_letters).filter(F.col("movement_id").isNotNull())
+    """Complete pending rows reduced to one per movement id, as a replay chooses them."""
+    rows = pending(dead_letters).filter(is_complete())
     return one_movement_per_id(rows.select("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"))
 
 
@@ -258,7 +258,8 @@ WITH p AS (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY movement_id
     ORDER BY occurred_at NULLS FIRST, sku NULLS FIRST, movement_type NULLS FIRST, quantity NULLS FIRST,
              reason NULLS FIRST) AS r
-  FROM dead_letters WHERE status = 'PENDING' AND movement_id IS NOT NULL)
+  FROM dead_letters WHERE status = 'PENDING' AND movement_id IS NOT NULL AND sku IS NOT NULL
+    AND movement_type IS NOT NULL AND quantity IS NOT NULL AND occurred_at IS NOT NULL)
 SELECT sku, COUNT(*) AS n_movements, CAST(SUM(quantity) AS BIGINT) AS pending_qty
 FROM p WHERE r = 1 AND movement_id NOT IN (SELECT movement_id FROM movements WHERE movement_id IS NOT NULL)
 GROUP BY sku

@@ -9,8 +9,9 @@ aggregation (``first_per_key``), which pre-aggregates before it shuffles.
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.joins import keys_present
@@ -90,9 +91,12 @@ def catalogue_upsert(products: DataFrame, accepted: DataFrame, now: datetime) ->
 # Ledger ---------------------------------------------------------------------
 
 
-def one_movement_per_id(rows: DataFrame) -> DataFrame:
-    """One row per movement_id: earliest occurred_at, then smallest other fields."""
-    order = asc("occurred_at") + asc("sku") + asc("movement_type") + asc("quantity") + asc("reason")
+BATCH_COLUMNS = ["movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"]
+
+
+def one_movement_per_id(rows: DataFrame, *first: str) -> DataFrame:
+    """One row per movement_id: smallest ``first`` columns, earliest occurred_at, then smallest other fields."""
+    order = [F.col(c) for c in first] + asc("occurred_at") + asc("sku") + asc("movement_type") + asc("quantity") + asc("reason")
     return first_per_key(rows, ["movement_id"], order)
 
 
@@ -109,8 +113,7 @@ def ledger_insert(accepted: DataFrame, ledger: DataFrame, now: datetime) -> Data
 
 
 def _reduced_batch(rows: DataFrame) -> DataFrame:
-    columns = ["movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at"]
-    return written_once(one_movement_per_id(rows.select(*columns)), "batch")
+    return written_once(one_movement_per_id(rows.select(*BATCH_COLUMNS)), "batch")
 
 
 def ledger_dedup(movements: DataFrame) -> DataFrame:
@@ -133,21 +136,27 @@ SELECT movement_id, sku, movement_type, quantity, reason, occurred_at, inserted_
 def dead_letter_enqueue(orphans: DataFrame, dead_letters: DataFrame, now: datetime, first_id: int) -> DataFrame:
     """New PENDING dead letters: one per orphan movement id not already parked.
 
-    ``first_id`` is above every stored id; new ids are ``first_id`` plus a
-    per-partition offset, which is distinct without a global sort. Rows are
-    sorted inside each partition first, so a retried task draws the same ids.
+    ``first_id`` is above every stored id.
     """
     batch = _reduced_batch(orphans)
     parked = keys_present(dead_letters, batch, "movement_id")
-    fresh = batch.join(parked, "movement_id", "left_anti").sortWithinPartitions("movement_id")
-    return fresh.withColumns(
+    return new_dead_letters(batch.join(parked, "movement_id", "left_anti"), _now(now), first_id)
+
+
+def new_dead_letters(orphans: DataFrame, now: Column, first_id: int, *kept: str) -> DataFrame:
+    """Orphans as PENDING dead letters parked at ``now``, with the columns ``kept`` beside.
+
+    New ids are ``first_id`` plus a per-partition offset, which is distinct without a global
+    sort. Rows are sorted inside each partition first, so a retried task draws the same ids.
+    """
+    return orphans.sortWithinPartitions("movement_id").withColumns(
         {
             "id": F.lit(first_id).cast("bigint") + F.monotonically_increasing_id(),
             "rejection_reason": F.lit(UNKNOWN_SKU),
-            "rejected_at": _now(now),
+            "rejected_at": now,
             "status": F.lit(PENDING),
         }
-    ).select(*DEAD_LETTER_COLUMNS)
+    ).select(*DEAD_LETTER_COLUMNS, *kept)
 
 
 def next_dead_letter_id(dead_letters: DataFrame) -> int:
@@ -217,10 +226,14 @@ def replayed_versions(dead_letters: DataFrame, products: DataFrame, now: datetim
     ).select(*DEAD_LETTER_COLUMNS)
 
 
+def is_complete() -> Column:
+    """Whether a parked movement has every value that the ledger requires."""
+    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in REQUIRED["movements"]])
+
+
 def replay_rows(dead_letters: DataFrame, products: DataFrame, ledger: DataFrame, now: datetime) -> DataFrame:
-    """Ledger rows a replay appends: one per replayable movement id not yet stored."""
-    rows = replayable(dead_letters, products).filter(F.col("movement_id").isNotNull())
-    return ledger_insert(rows, ledger, now)
+    """Ledger rows a replay appends: one per id of the complete replayable rows, if not yet stored."""
+    return ledger_insert(replayable(dead_letters, products).filter(is_complete()), ledger, now)
 
 
 # Constraints ----------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +20,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from larder.functions.joins import flag_membership, keys_present
 from larder.operators.route import feed_files, only_newest_file
 from larder.operators.tables import (
+    BATCH_COLUMNS,
     catalogue_upsert,
     dead_letter_enqueue,
+    is_complete,
     ledger_insert,
+    new_dead_letters,
     next_dead_letter_id,
+    one_movement_per_id,
     replayed_versions,
     replay_rows,
     replayable,
@@ -40,6 +45,7 @@ from larder.schemas import (
     CATALOGUE_FEED,
     CATALOGUE_FEED_COLUMNS,
     DEAD_LETTERS,
+    MOVEMENT_COLUMNS,
     MOVEMENT_FEED,
     MOVEMENT_FEED_COLUMNS,
     MOVEMENTS,
@@ -51,11 +57,14 @@ from larder.sources.sinks import (
     stamp,
     write_inventory_report,
     write_json_report,
+    write_json_reports,
     write_rejected_rows,
 )
-from larder.sources.storage import TableStore, digest, read_run
+from larder.session import written_once
+from larder.sources.storage import APPEND, TableStore, digest, read_run
 
 QUARANTINE = StructType([*MOVEMENT_FEED.fields, StructField("rejection_reason", StringType(), True)])
+MOVEMENT_BACKFILL = "movement-backfill"
 STAGES = StructType([StructField("stage", StringType(), True)])
 
 
@@ -81,7 +90,6 @@ class Warehouse:
                 "stages": STAGES,
                 "staged_movement_feed": MOVEMENT_FEED,
                 "staged_catalogue_feed": CATALOGUE_FEED,
-                "ledger_ids": StructType([MOVEMENTS["movement_id"]]),
             },
             keys={"dead_letters": "id"},
         )
@@ -182,26 +190,17 @@ def ingest_movement_file(
     feed_file: str,
     now: datetime,
     run_key: str,
-    products: DataFrame | None = None,
-    ledger_ids: DataFrame | None = None,
-    first_id: int | None = None,
-    parked_ids: DataFrame | None = None,
 ) -> MovementRun:
     """Validate one movement file, append known-product rows, park the orphans.
 
     Invalid rows go to the quarantine with their reasons; orphans become
     PENDING dead letters once per movement id; accepted rows are appended to
-    the ledger as one run. ``ledger_ids`` may replace the ledger for the
-    already-stored test and ``parked_ids`` the dead letters for the
-    already-parked test (a backfill passes pre-reduced id sets).
+    the ledger as one run.
     """
     store = wh.store
     if store.has_run("movements", run_key) and store.has_run("dead_letters", run_key):
         return MovementRun(read_run(store, "movements", run_key), 0, 0, 0)
-    products = wh.products() if products is None else products
-    ledger = wh.ledger() if ledger_ids is None else ledger_ids
-    dead_letters = wh.dead_letters()
-    parked_lookup = dead_letters if parked_ids is None else parked_ids
+    products, ledger, dead_letters = wh.products(), wh.ledger(), wh.dead_letters()
     checked = movement_ingest_checks(rows.select(*MOVEMENT_FEED_COLUMNS))
     flagged = flag_membership(checked, products, "sku", "_known").persist()
     try:
@@ -216,7 +215,7 @@ def ingest_movement_file(
         routed = typed_movements(flagged.filter("is_valid").drop("is_valid", "rejection_reason"))
         accepted = routed.filter("_known")
         parked = routed.filter(~F.col("_known"))
-        start = next_dead_letter_id(dead_letters) if first_id is None else first_id
+        start = next_dead_letter_id(dead_letters)
         store.append(ledger_insert(accepted, ledger, now), "movements", run_key)
         report = None
         if orphans:
@@ -227,7 +226,7 @@ def ingest_movement_file(
             stem = feed_file.rsplit(".", 1)[0]
             report = write_json_report(rate, f"{wh.reports}/rejection_report_{stem}_{stamp(now)}.json", now)
         # Last, so that a completed run implies every other output is written.
-        store.append(dead_letter_enqueue(parked, parked_lookup, now, start), "dead_letters", run_key)
+        store.append(dead_letter_enqueue(parked, dead_letters, now, start), "dead_letters", run_key)
     finally:
         flagged.unpersist()
     return MovementRun(read_run(store, "movements", run_key), total, orphans, invalid, report)
@@ -264,6 +263,7 @@ class ReplayRun:
     appended: DataFrame
     replayed: int
     still_pending: int
+    incomplete: int = 0  # of the replayed ones, those that lack a value the ledger requires
 
 
 def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) -> ReplayRun:
@@ -279,13 +279,15 @@ def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) ->
     known = products.select("sku").distinct().persist()
     try:
         counts = flag_membership(dead_letters.filter(F.col("status") == PENDING), known, "sku", "_k").agg(
-            F.count_if("_k").alias("replayable"), F.count_if(~F.col("_k")).alias("still")
+            F.count_if("_k").alias("replayable"),
+            F.count_if(~F.col("_k")).alias("still"),
+            F.count_if(F.col("_k") & ~is_complete()).alias("incomplete"),
         ).collect()[0]
         store.append(replay_rows(dead_letters, known, ledger, now), "movements", run_key)
         store.update(replayed_versions(dead_letters, known, now), "dead_letters", run_key)
     finally:
         known.unpersist()
-    return ReplayRun(read_run(store, "movements", run_key), int(counts["replayable"]), int(counts["still"]))
+    return ReplayRun(read_run(store, "movements", run_key), int(counts["replayable"]), int(counts["still"]), int(counts["incomplete"]))
 
 
 def inventory_analytics(wh: Warehouse, now: datetime) -> DataFrame | None:
@@ -341,40 +343,140 @@ def catalogue_backfill(wh: Warehouse, catalogue_feed: DataFrame, job: str = "cat
     return wh.products()
 
 
-def movement_backfill(wh: Warehouse, movement_feed: DataFrame, job: str = "movement-backfill") -> DataFrame:
+def ingest_movement_files(wh: Warehouse, feed: DataFrame, files: list[tuple[str, datetime, str]]) -> None:
+    """Ingest landed files (name, landing time, run key) as if one after another, but as one set.
+
+    The first file to bring a movement id supplies its row, so one aggregation decides for all
+    files, and the number of Spark jobs doesn't grow with them. Each file still gets its own run in the
+    quarantine, the ledger and the dead letters, and its own report. The dead letters come
+    last: a file counts as done once they are written, and a retry takes up the others.
+    """
+    store, keys = wh.store, {number: key for number, (*_, key) in enumerate(files)}
+    order = wh.spark.createDataFrame(
+        [(name, number, landed_at) for number, (name, landed_at, _) in enumerate(files)], "feed_file string, _file int, _now timestamp_ntz"
+    )
+    checked = movement_ingest_checks(feed.select(*MOVEMENT_FEED_COLUMNS)).join(written_once(order, "files"), "feed_file")
+    flagged = written_once(flag_membership(checked, wh.products(), "sku", "_known"), "checked")
+    valid = typed_movements(flagged.filter("is_valid"))
+    rejected = flagged.filter(~F.col("is_valid")).select(*MOVEMENT_FEED_COLUMNS, "rejection_reason", "_file")
+    store.append_parts(rejected, "quarantine", "_file", keys)
+
+    accepted = first_in_files(valid.filter("_known"), wh.ledger())
+    store.append_parts(accepted.withColumn("inserted_at", F.col("_now")).select(*MOVEMENT_COLUMNS, "_file"), "movements", "_file", keys)
+
+    counts = flagged.filter("is_valid").groupBy("feed_file", "_now").agg(
+        F.count(F.lit(1)).alias("total_records"), F.count_if(~F.col("_known")).alias("rejected_records")
+    )
+    rate = F.col("rejected_records").cast("double") / F.col("total_records")
+    stem = F.regexp_replace("feed_file", r"(?s)(.)\.[^.]*\z", "$1")
+    name = F.concat(F.lit("rejection_report_"), stem, F.lit("_"), F.date_format("_now", "yyyyMMdd'T'HHmmss"), F.lit(".json"))
+    reports = counts.filter("rejected_records > 0").withColumns({"rejection_rate": rate, "_name": name}).drop("feed_file")
+    write_json_reports(reports, wh.reports, "_name", "_now")
+
+    dead_letters = wh.dead_letters()
+    parked = first_in_files(valid.filter(~F.col("_known")), dead_letters)
+    parked = new_dead_letters(parked, F.col("_now"), next_dead_letter_id(dead_letters), "_file")
+    store.append_parts(parked, "dead_letters", "_file", keys)
+
+
+def first_in_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per movement id that ``stored`` lacks: that of the first file, chosen there as for one file."""
+    batch = written_once(one_movement_per_id(rows.select(*BATCH_COLUMNS, "_file", "_now"), "_file"), "batch")
+    return batch.join(keys_present(stored, batch, "movement_id"), "movement_id", "left_anti")
+
+
+def movement_backfill(wh: Warehouse, movement_feed: DataFrame, job: str = MOVEMENT_BACKFILL) -> DataFrame:
     """Ingest every landed movement file in landing order; all rows this job appended to the ledger.
 
-    Later calls take in only files that are new since. The new files are staged by
-    file, and the ids they mention are looked up once in the ledger and the dead
-    letters; each run then checks against those and the runs written since.
+    Later calls take in only files that are new since, however old their landing time is.
     """
     store = wh.store
     feed = movement_feed.select(*MOVEMENT_FEED_COLUMNS)
     done = {r.key for r in store.runs("movements")} & {r.key for r in store.runs("dead_letters")}
     new = [f for f in _file_keys(_ordered_files(feed), job) if digest(f[2]) not in done]
-    if not new:
+    if new:
+        ingest_movement_files(wh, feed, new)
+    return store.read_runs("movements", job)
+
+
+def withdraw_movement_file(wh: Warehouse, movement_feed: DataFrame, feed_file: str, job: str = MOVEMENT_BACKFILL) -> DataFrame:
+    """Take back what a landed file brought into the ledger and dead letters; the backfill's rows as they then stand.
+
+    ``movement_feed`` still holds all files that ``job`` took in. Where a later file brought the same
+    movement, its row takes the place of the withdrawn one, in that file's own run. The withdrawn file's
+    runs become empty but keep their keys, so that the file isn't ingested again. A withdrawal that was cut off can be run again; a second one,
+    or one of a name that never landed, changes nothing. Parked movements that were replayed since can't be taken back.
+    """
+    store = wh.store
+    files = _file_keys(_ordered_files(movement_feed), job)
+    keys = {number: key for number, (*_, key) in enumerate(files)}
+    own = next((number for number, (name, *_) in enumerate(files) if name == feed_file), None)
+    if own is None:
         return store.read_runs("movements", job)
-    staged, batch = staged_by_file(wh, "staged_movement_feed", feed, new, job)
-    known = {}
-    for table, current in (("movements", wh.ledger), ("dead_letters", wh.dead_letters)):
-        key = f"{job}-known/{table}/{batch}"
-        if not store.has_run("ledger_ids", key):
-            store.snapshot(keys_present(current(), staged, "movement_id"), "ledger_ids", key)
-        known[table] = read_run(store, "ledger_ids", key)
-    products = wh.products().persist()
-    next_id = next_dead_letter_id(wh.dead_letters())
-    for name, landed_at, key in new:
-        rows = staged.filter(F.col("feed_file") == name)
-        ingest_movement_file(wh, rows, name, landed_at, key, products, known["movements"], next_id, known["dead_letters"])
-        for table in known:
-            known[table] = known[table].unionByName(read_run(store, table, key).select("movement_id"))
-        top = read_run(store, "dead_letters", key).agg(F.max("id")).collect()[0][0]
-        if top is not None:
-            next_id = max(next_id, int(top) + 1)
-    products.unpersist()
+    later = wh.spark.createDataFrame(
+        [(name, number, landed_at) for number, (name, landed_at, _) in enumerate(files) if number > own], "feed_file string, _file int, _now timestamp_ntz"
+    )
+    for table, known in (("movements", True), ("dead_letters", False)):
+        run = next((r for r in store.runs(table) if r.key == digest(keys[own])), None)
+        if run is None or not has_rows(read_run(store, table, keys[own])):
+            continue
+        if any(r.kind != APPEND and r.seq > run.seq for r in store.runs(table)):
+            raise ValueError(f"{feed_file} can't be withdrawn: {table} was compacted or updated after it")
+        taken = written_once(read_run(store, table, keys[own]), "withdrawn")
+        rows = movement_feed.select(*MOVEMENT_FEED_COLUMNS).join(written_once(later, "files"), "feed_file")
+        rows = rows.join(taken.select("movement_id"), "movement_id", "left_semi")
+        checked = flag_membership(movement_ingest_checks(rows), wh.products(), "sku", "_known").filter(F.col("is_valid") & (F.col("_known") == known))
+        supplied = first_in_files(typed_movements(checked), wh.spark.createDataFrame([], taken.schema))
+        if known:
+            supplied = supplied.withColumn("inserted_at", F.col("_now")).select(*MOVEMENT_COLUMNS, "_file")
+        else:
+            supplied = new_dead_letters(supplied, F.col("_now"), next_dead_letter_id(wh.dead_letters()), "_file")
+        supplied = written_once(supplied, "supplied")
+        changed = {r[0]: keys[r[0]] for r in supplied.select("_file").distinct().orderBy("_file").collect()}
+        parts = [supplied]
+        for number, key in changed.items():
+            held = read_run(store, table, key).join(supplied.select("movement_id"), "movement_id", "left_anti")
+            parts.append(held.withColumn("_file", F.lit(number)))
+        # The withdrawn file's empty run comes last, as it is what ends a withdrawal.
+        store.append_parts(reduce(DataFrame.unionByName, parts), table, "_file", changed | {own: keys[own]}, again=True)
     return store.read_runs("movements", job)
 
 
+INTAKE_COUNTS = ["n_invalid", "n_appended", "n_already_stored", "n_parked", "n_already_parked"]
+
+
+def movement_intake_audit(wh: Warehouse, movement_feed: DataFrame, job: str = MOVEMENT_BACKFILL) -> DataFrame:
+    """What became of every row of each landed file: n_rows and five counts that should add up to it.
+
+    What was stored is counted in the stored runs. Of the other usable rows, those whose movement id
+    the ledger (unknown products: the dead letters) holds count as already stored. A row that is nowhere is in no
+    count, so files with lost rows stand out; see ``unaccounted``.
+    """
+    store, feed = wh.store, movement_feed.select(*MOVEMENT_FEED_COLUMNS)
+    files = _file_keys(_ordered_files(feed), job)
+    stored = {table: store.rows_per_run(table, [key for *_, key in files]) for table in ("quarantine", "movements", "dead_letters")}
+    runs = [(name, *[stored[table][key] for table in stored]) for name, _, key in files]
+    runs = wh.spark.createDataFrame(runs, "feed_file string, n_invalid bigint, n_appended bigint, n_parked bigint")
+    checked = flag_membership(movement_ingest_checks(feed), wh.products(), "sku", "_known").filter("is_valid")
+    usable = written_once(checked.groupBy("feed_file", "movement_id", "_known").agg(F.count(F.lit(1)).alias("n")), "usable")
+    held = {"_in_ledger": wh.ledger(), "_parked": wh.dead_letters()}
+    for flag, table in held.items():
+        usable = flag_membership(usable, keys_present(table, usable, "movement_id"), "movement_id", flag)
+    found = usable.groupBy("feed_file").agg(
+        *[F.coalesce(F.sum(F.when(test, F.col("n"))), F.lit(0)).alias(name) for name, test in (("_stored", F.expr("_known and _in_ledger")), ("_waiting", F.expr("not _known and _parked")))]
+    )
+    every = feed.groupBy("feed_file").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = every.join(runs, "feed_file").join(found, "feed_file", "left").na.fill(0)
+    counts = counts.withColumns({"n_already_stored": F.col("_stored") - F.col("n_appended"), "n_already_parked": F.col("_waiting") - F.col("n_parked")})
+    return counts.select("feed_file", "n_rows", *INTAKE_COUNTS)
+
+
+def unaccounted(audit: DataFrame) -> DataFrame:
+    """The files of a ``movement_intake_audit`` whose counts don't add up or can't be."""
+    total = reduce(lambda a, b: a + b, [F.col(c) for c in INTAKE_COUNTS])
+    return audit.filter((total != F.col("n_rows")) | (F.least(*INTAKE_COUNTS) < 0))
+
+
 def daily_inventory_run(
     wh: Warehouse, catalogue_feed: DataFrame, movement_feed: DataFrame, now: datetime
 ) -> DataFrame:

@@ -467,6 +467,24 @@ def movement_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.movement_backfill(wh, _t(spark, folder).movement_feed)
 
 
+def withdraw_movement_file(spark: SparkSession, folder: str, feed_file: str | None = None) -> DataFrame:
+    """Backfill all movement files, then take one back (the first by default); the backfill's rows that remain."""
+    wh, feed = warehouse(spark, folder, "withdraw_movement_file"), _t(spark, folder).movement_feed
+    appended = jobs.movement_backfill(wh, feed)
+    first = route.feed_files(feed).agg(F.min(F.struct("landed_at", "feed_file"))["feed_file"]).first()[0]
+    return jobs.withdraw_movement_file(wh, feed, feed_file or first) if first else appended
+
+
+def movement_intake_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill all movement files, then account for every row of each."""
+    wh, feed = warehouse(spark, folder, "movement_intake_audit"), _t(spark, folder).movement_feed
+    jobs.movement_backfill(wh, feed)
+    audit = jobs.movement_intake_audit(wh, feed)
+    for r in jobs.unaccounted(audit).collect():
+        LOG.warning("rows of %s are unaccounted for: %s", r["feed_file"], r.asDict())
+    return audit
+
+
 def daily_inventory_run(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     wh = warehouse(spark, folder, "daily_inventory_run")
     t = _t(spark, folder)

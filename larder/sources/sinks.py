@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.rows import month_label, ntz_literal
 from larder.schemas import MOVEMENTS
-from larder.sources.storage import TableStore, exists, modification_time
+from larder.sources.storage import TableStore, exists, modification_time, write_text
 
 CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 CSV_READ = {"header": "true", "escape": '"', "multiLine": "true"}
@@ -73,6 +73,24 @@ def write_json_report(report: DataFrame, path: str, now: datetime) -> str:
     return target or path
 
 
+def write_json_reports(reports: DataFrame, folder: str, name: str, at: str) -> list[str]:
+    """Each row of ``reports`` as a JSON report like those of ``write_json_report``, without a job for each.
+
+    Columns ``name`` and ``at`` hold a report's name and time. One row per landed file passes through the
+    session; a complete report is kept.
+    """
+    spark, paths = reports.sparkSession, []
+    body = F.to_json(F.struct(*[c for c in reports.columns if c not in (name, at)], F.col(at).alias("timestamp")))
+    for r in reports.select(name, body.alias("body")).collect():
+        path = f"{folder.rstrip('/')}/{r[name]}"
+        target = _target(spark, path)
+        if target is not None:
+            write_text(spark, f"{target}/part-00000.json", r["body"] + "\n")
+            write_text(spark, f"{target}/_SUCCESS", "")
+        paths.append(target or path)
+    return paths
+
+
 def write_inventory_report(report: DataFrame, folder: str, now: datetime) -> str:
     """The stock status report as ``inventory_report_<time>.csv`` with a header."""
     return write_csv(report, f"{folder.rstrip('/')}/inventory_report_{stamp(now)}.csv")

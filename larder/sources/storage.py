@@ -11,7 +11,8 @@ A reader takes the newest complete snapshot (or the table's base, a path given
 by the caller), adds the appends after it, and swaps in the latest update of
 each key: one anti join against the update keys, so changing a few rows of a
 large table costs those rows, not a rewrite. Nothing is ever
-written over a path being read. A run key lets a retried job see that its
+written over a path being read. A later run with the same key takes an earlier one's place, which is
+how rows are taken back. A run key lets a retried job see that its
 work is already done and skip it, which makes every writer idempotent.
 """
 
@@ -131,8 +132,10 @@ class TableStore:
         return sorted(out, key=lambda r: r[0].seq)
 
     def runs(self, table: str) -> list[Run]:
-        """Complete runs in order."""
-        return [run for run, done in self._runs(table) if done]
+        """Complete runs in order; of runs with the same key only the newest counts."""
+        complete = [run for run, done in self._runs(table) if done]
+        newest = {run.key: run for run in complete}
+        return [run for run in complete if newest[run.key] is run]
 
     def has_run(self, table: str, key: str) -> bool:
         return any(r.key == digest(key) for r in self.runs(table))
@@ -227,6 +230,46 @@ class TableStore:
     def append(self, df: DataFrame, table: str, key: str) -> str | None:
         return self.write(df, table, APPEND, key)
 
+    def append_parts(self, df: DataFrame, table: str, part: str, keys: dict[int, str], again: bool = False) -> None:
+        """Append one run for each of ``keys``: the rows whose column ``part`` has its number.
+
+        One Spark write lays out all parts; each then becomes a run by renaming its folder, in
+        the order of ``keys``. Keys that have a run are left alone, unless ``again`` says that theirs
+        are to be replaced. A part without rows becomes an empty run.
+        """
+        staged = f"{self.folder(table)}/_parts-{uuid.uuid4().hex}"
+        df.hint("rebalance", part).write.partitionBy(part).parquet(staged)
+        runs = self._runs(table)
+        done = {run.key for run, complete in runs if complete}
+        seq = max((run.seq for run, _ in runs), default=0)
+        for number, key in keys.items():
+            if digest(key) in done and not again:
+                continue
+            seq += 1
+            self._publish(f"{staged}/{part}={number}", table, f"{seq:08d}-{APPEND}-{digest(job_of(key))}-{digest(key)}-{uuid.uuid4().hex[:8]}", key)
+
+    def _publish(self, source: str, table: str, name: str, key: str) -> None:
+        """Make a written folder, or nothing, the run ``name``."""
+        path = f"{self.folder(table)}/{name}"
+        fs, target = _jvm_fs(self.spark, path)
+        _, found = _jvm_fs(self.spark, source)
+        if not fs.exists(found):
+            fs.mkdirs(target)
+        elif not fs.rename(found, target):
+            raise OSError(f"{source} could not be renamed to {path}")
+        write_text(self.spark, f"{path}/_key", key)
+        write_text(self.spark, f"{path}/_SUCCESS", "")
+
+    def rows_per_run(self, table: str, keys: list[str]) -> dict[str, int]:
+        """How many rows the run of each key really holds, counted in one pass; 0 if it has none."""
+        names = {run.key: run.name for run in self.runs(table)}
+        paths = [f"{self.folder(table)}/{names[digest(key)]}" for key in keys if digest(key) in names]
+        if not paths:
+            return dict.fromkeys(keys, 0)
+        run = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        counts = {r[0]: r[1] for r in self._read_many(table, paths).groupBy(run).count().collect()}
+        return {key: counts.get(names.get(digest(key)), 0) for key in keys}
+
 
 def read_run(store: TableStore, table: str, key: str) -> DataFrame:
     """Rows of the complete run with ``key`` (empty when there is none)."""

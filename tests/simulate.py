@@ -101,7 +101,7 @@ def replay(dead_letters, products, ledger_ids, now):
     rows = [
         {k: d[k] for k in ("movement_id", "sku", "movement_type", "quantity", "reason", "occurred_at")}
         for d in replayable
-        if d["movement_id"] is not None
+        if None not in (d["movement_id"], d["movement_type"], d["quantity"], d["occurred_at"])
     ]
     appended = [dict(r, inserted_at=now) for r in one_per_id(rows) if r["movement_id"] not in ledger_ids]
     nxt = []
