@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", nargs="?", help="report name (for 'report')")
     parser.add_argument("--tables", required=True, help="folder of <table>.parquet files")
     parser.add_argument("--warehouse", help="state folder of the jobs")
-    parser.add_argument("--inbox", help="folder of landed CSV files (newest is ingested)")
+    parser.add_argument("--inbox", help="folder of landed CSV files, of which the newest is ingested; for the daily run, the folder of the inboxes catalogue and movements")
     parser.add_argument("--now", help="run time, ISO 8601 (default: now, UTC)")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -61,7 +61,11 @@ def main(argv: list[str] | None = None) -> int:
         report = jobs.inventory_analytics(wh, now)
         print("empty ledger" if report is None else f"rows={report.count()}")
     elif args.job == "daily_inventory_run":
-        jobs.daily_inventory_run(wh, t.catalogue_feed, t.movement_feed, now).show(20, truncate=False)
+        if args.inbox:
+            report = jobs.daily_inbox_run(wh, f"{args.inbox}/catalogue", f"{args.inbox}/movements", now)
+        else:
+            report = jobs.daily_inventory_run(wh, t.catalogue_feed, t.movement_feed, now)
+        report.show(20, truncate=False)
     return 0
 
 

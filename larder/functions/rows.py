@@ -8,14 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def asc(c: str | Column) -> list[Column]:
+def asc(c: str | Column) -> list[str | Column]:
     """Ascending, nulls first (the order ``min`` of a struct uses)."""
-    return [F.col(c) if isinstance(c, str) else c]
+    return [c]
 
 
-def asc_nulls_last(c: str | Column) -> list[Column]:
-    column = F.col(c) if isinstance(c, str) else c
-    return [column.isNull(), column]
+def asc_nulls_last(c: str | Column) -> list[str | Column]:
+    return [(F.col(c) if isinstance(c, str) else c).isNull(), c]
 
 
 def desc_timestamp(c: str | Column) -> list[Column]:
@@ -25,21 +24,21 @@ def desc_timestamp(c: str | Column) -> list[Column]:
     return [column.isNull(), -F.timestamp_diff("MICROSECOND", epoch, column)]
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep one row per key: the first by ``order``, then by the remaining columns.
 
     This is an aggregation (``min`` of a struct), not a window, so each task
     first reduces its own rows to one per key before the shuffle. A key that
     holds a third of all rows costs one row per task to move, not a third of the
-    table in one sort.
+    table in one sort. Columns that ``order`` names aren't carried again beside it.
     """
-    payload = [c for c in df.columns if c not in keys]
-    ranked = F.struct(
-        *[o.alias(f"_o{i}") for i, o in enumerate(order)],
-        F.struct(*[F.col(c) for c in payload]).alias("_row"),
-    )
+    named = dict.fromkeys(o for o in order if isinstance(o, str) and o not in keys)
+    payload = [c for c in df.columns if c not in keys and c not in named]
+    fields = [(F.col(o) if isinstance(o, str) else o).alias(f"_o{i}") for i, o in enumerate(order)]
+    ranked = F.struct(*fields, *[F.col(c).alias(f"_c{i}") for i, c in enumerate(payload)])
     picked = df.groupBy(*keys).agg(F.min(ranked).alias("_pick"))
-    return picked.select(*keys, *[F.col("_pick._row")[c].alias(c) for c in payload]).select(*df.columns)
+    places = {o: f"_o{i}" for i, o in reversed(list(enumerate(order))) if isinstance(o, str)} | {c: f"_c{i}" for i, c in enumerate(payload)}
+    return picked.select(*[F.col(c) if c in keys else F.col("_pick")[places[c]].alias(c) for c in df.columns])
 
 
 def ntz_literal(value) -> Column:

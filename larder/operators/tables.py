@@ -96,7 +96,7 @@ BATCH_COLUMNS = ["movement_id", "sku", "movement_type", "quantity", "reason", "o
 
 def one_movement_per_id(rows: DataFrame, *first: str) -> DataFrame:
     """One row per movement_id: smallest ``first`` columns, earliest occurred_at, then smallest other fields."""
-    order = [F.col(c) for c in first] + asc("occurred_at") + asc("sku") + asc("movement_type") + asc("quantity") + asc("reason")
+    order = [*first] + asc("occurred_at") + asc("sku") + asc("movement_type") + asc("quantity") + asc("reason")
     return first_per_key(rows, ["movement_id"], order)
 
 
@@ -250,65 +250,25 @@ LIMITS = {"products": PRODUCT_LIMITS, "movements": MOVEMENT_LIMITS, "dead_letter
 def constraint_violations(products: DataFrame, movements: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """Every key, reference, not-null and length violation of the three stored tables.
 
-    Each table is scanned once: one aggregation per table counts nulls and
-    over-long values, one counts rows per key, and the reference check joins
-    the ledger's distinct SKUs to the catalogue.
+    Each table is scanned once: a row gives its key, a movement also its product, and whatever is
+    missing or too long, and one aggregation counts them all. Only repeated keys and the products
+    themselves then meet the catalogue.
     """
-    tables = {"products": products, "movements": movements, "dead_letters": dead_letters}
+
+    def entry(rule: str, column: str, key: Column | None = None) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), (F.lit(None) if key is None else key).cast("string").alias("key_value"))
+
     parts = []
-    for name, df in tables.items():
+    for name, df in {"products": products, "movements": movements, "dead_letters": dead_letters}.items():
         key = KEYS[name]
-        dup = (
-            df.filter(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter(F.col("n_rows") > 1)
-            .select(
-                F.lit(name).alias("table_name"),
-                F.lit("duplicate_key").alias("rule"),
-                F.lit(key).alias("column_name"),
-                F.col(key).cast("string").alias("key_value"),
-                "n_rows",
-            )
-        )
-        parts.append(dup)
-        checks = [("not_null", c, F.col(c).isNull()) for c in REQUIRED[name]]
-        checks += [
-            ("too_long", c, F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)))
-            for c, n in LIMITS[name].items()
-            if c in df.columns
-        ]
-        counts = df.agg(*[F.count_if(test).alias(f"{rule}:{c}") for rule, c, test in checks])
-        stacked = counts.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"), F.col(f"`{rule}:{c}`").alias("n_rows"))
-                        for rule, c, _ in checks
-                    ]
-                )
-            ).alias("v")
-        ).select("v.*")
-        parts.append(
-            stacked.filter(F.col("n_rows") > 0).select(
-                F.lit(name).alias("table_name"), "rule", "column_name", F.lit(None).cast("string").alias("key_value"), "n_rows"
-            )
-        )
-    missing = (
-        movements.filter(F.col("sku").isNotNull())
-        .groupBy("sku")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
-        .join(products.select("sku").distinct(), "sku", "left_anti")
-        .select(
-            F.lit("movements").alias("table_name"),
-            F.lit("missing_product").alias("rule"),
-            F.lit("sku").alias("column_name"),
-            F.col("sku").alias("key_value"),
-            "n_rows",
-        )
-    )
-    parts.append(missing)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        found = [F.when(F.col(key).isNotNull(), entry("duplicate_key", key, F.col(key)))]
+        if name == "movements":
+            found.append(F.when(F.col("sku").isNotNull(), entry("missing_product", "sku", F.col("sku"))))
+        found += [F.when(F.col(c).isNull(), entry("not_null", c)) for c in REQUIRED[name]]
+        found += [F.when(F.char_length(F.col(c)) > n, entry("too_long", c)) for c, n in LIMITS[name].items() if c in df.columns]
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array_compact(F.array(*found)))))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule", "column_name", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    suspects = counts.filter((F.col("rule") != "duplicate_key") | (F.col("n_rows") > 1))
+    product = F.when(F.col("rule") == "missing_product", F.col("key_value"))
+    known = products.select(F.col("sku").alias("_known")).distinct()
+    return suspects.join(known, product == F.col("_known"), "left_anti")

@@ -51,7 +51,7 @@ from larder.schemas import (
     MOVEMENTS,
     PRODUCTS,
 )
-from larder.sources.inbox import latest_inbox_file, read_feed_csv
+from larder.sources.inbox import inbox_files, latest_inbox_file, read_feed_csv, read_feed_files
 from larder.sources.sinks import (
     has_rows,
     stamp,
@@ -61,10 +61,11 @@ from larder.sources.sinks import (
     write_rejected_rows,
 )
 from larder.session import written_once
-from larder.sources.storage import APPEND, TableStore, digest, read_run
+from larder.sources.storage import APPEND, TableStore, digest, exists, read_run
 
 QUARANTINE = StructType([*MOVEMENT_FEED.fields, StructField("rejection_reason", StringType(), True)])
 MOVEMENT_BACKFILL = "movement-backfill"
+DAILY_CATALOGUE, DAILY_MOVEMENTS = "daily-catalogue", "daily-movements"
 STAGES = StructType([StructField("stage", StringType(), True)])
 
 
@@ -88,6 +89,7 @@ class Warehouse:
                 "dead_letters": DEAD_LETTERS,
                 "quarantine": QUARANTINE,
                 "stages": STAGES,
+                "withdrawn": STAGES,
                 "staged_movement_feed": MOVEMENT_FEED,
                 "staged_catalogue_feed": CATALOGUE_FEED,
             },
@@ -311,7 +313,11 @@ def _ordered_files(feed: DataFrame) -> list[tuple[str, datetime]]:
 
 def _file_keys(files: list[tuple[str, datetime]], job: str) -> list[tuple[str, datetime, str]]:
     """Each file with its run key: the job, when the file landed, and its name."""
-    return [(name, landed_at, f"{job}/{landed_at.isoformat()}/{name}") for name, landed_at in files]
+    return [(name, landed_at, _file_key(job, name, landed_at)) for name, landed_at in files]
+
+
+def _file_key(job: str, name: str, landed_at: datetime) -> str:
+    return f"{job}/{landed_at.isoformat()}/{name}"
 
 
 def staged_by_file(wh: Warehouse, table: str, feed: DataFrame, new: list[tuple[str, datetime, str]], job: str) -> tuple[DataFrame, str]:
@@ -413,8 +419,11 @@ def withdraw_movement_file(wh: Warehouse, movement_feed: DataFrame, feed_file: s
     own = next((number for number, (name, *_) in enumerate(files) if name == feed_file), None)
     if own is None:
         return store.read_runs("movements", job)
+    store.append(wh.spark.createDataFrame([], STAGES), "withdrawn", keys[own])
+    gone = {run.key for run in store.runs("withdrawn")}
     later = wh.spark.createDataFrame(
-        [(name, number, landed_at) for number, (name, landed_at, _) in enumerate(files) if number > own], "feed_file string, _file int, _now timestamp_ntz"
+        [(name, number, landed_at) for number, (name, landed_at, key) in enumerate(files) if number > own and digest(key) not in gone],
+        "feed_file string, _file int, _now timestamp_ntz",
     )
     for table, known in (("movements", True), ("dead_letters", False)):
         run = next((r for r in store.runs(table) if r.key == digest(keys[own])), None)
@@ -496,8 +505,25 @@ def daily_inventory_run(
             work()
             store.append(empty, "stages", key)
 
-    stage("catalogue", lambda: catalogue_backfill(wh, catalogue_feed, "daily-catalogue"))
-    stage("movements", lambda: movement_backfill(wh, movement_feed, "daily-movements"))
+    stage("catalogue", lambda: catalogue_backfill(wh, catalogue_feed, DAILY_CATALOGUE))
+    stage("movements", lambda: movement_backfill(wh, movement_feed, DAILY_MOVEMENTS))
     stage("replay", lambda: replay_rejected(wh, now, f"{prefix}-replay"))
     stage("report", lambda: inventory_analytics(wh, now))
     return inventory_status(wh.ledger(), wh.products())
+
+
+def daily_inbox_run(wh: Warehouse, catalogue_inbox: str, movement_inbox: str, now: datetime, multi_line: bool = True) -> DataFrame:
+    """``daily_inventory_run`` straight from the two inboxes of CSV files.
+
+    Only files that no earlier run took in are read, however old their modification time is.
+    """
+    feeds = []
+    for inbox, schema, table, job in (
+        (catalogue_inbox, CATALOGUE_FEED, "products", DAILY_CATALOGUE),
+        (movement_inbox, MOVEMENT_FEED, "dead_letters", DAILY_MOVEMENTS),
+    ):
+        done = {run.key for run in wh.store.runs(table)}
+        files = inbox_files(wh.spark, inbox).select("path", "feed_file", "landed_at").collect() if exists(wh.spark, inbox) else []
+        new = [r["path"] for r in files if digest(_file_key(job, r["feed_file"], r["landed_at"])) not in done]
+        feeds.append(read_feed_files(wh.spark, new, schema, multi_line))
+    return daily_inventory_run(wh, *feeds, now)

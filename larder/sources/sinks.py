@@ -16,6 +16,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.rows import month_label, ntz_literal
 from larder.schemas import MOVEMENTS
+from larder.session import written_once
+from larder.sources.inbox import read_csv_by_position
 from larder.sources.storage import TableStore, exists, modification_time, write_text
 
 CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -128,6 +130,7 @@ class BulkLoad:
     failure: LoadFailed | None
 
 
+BAD_ROW = "_bad"
 REQUIRED_LEDGER = ["movement_id", "sku", "movement_type", "quantity", "occurred_at"]
 
 
@@ -150,6 +153,19 @@ def bulk_load_replace(store: TableStore, table: str, rows: DataFrame, key: str,
     return BulkLoad(store.read(table), None)
 
 
+def bulk_load_csv(store: TableStore, table: str, path: str, key: str, run_key: str) -> BulkLoad:
+    """Replace a keyed table with the rows of a CSV, bound by position to the table's schema, or fail as a whole.
+
+    The file is parsed once. A row that doesn't fit the columns fails the load and is named by its text, a
+    repeated key or missing value by its key; the previous table then stays.
+    """
+    rows = written_once(read_csv_by_position(store.spark, path, store.schemas[table], BAD_ROW), "load")
+    bad = rows.filter(F.col(BAD_ROW).isNotNull()).select(BAD_ROW).limit(1).collect()
+    if bad:
+        return BulkLoad(None, LoadFailed("malformed_row", bad[0][0]))
+    return bulk_load_replace(store, table, rows.drop(BAD_ROW), key, run_key)
+
+
 def convert_if_stale(store: TableStore, table: str, source_path: str, convert) -> DataFrame:
     """Typed copy of ``source_path``; rewritten only when the source is newer than the copy.
 
