@@ -260,13 +260,13 @@ def constraint_violations(products: DataFrame, movements: DataFrame, dead_letter
 
     parts = []
     for name, df in {"products": products, "movements": movements, "dead_letters": dead_letters}.items():
-        key = KEYS[name]
-        found = [F.when(F.col(key).isNotNull(), entry("duplicate_key", key, F.col(key)))]
-        if name == "movements":
-            found.append(F.when(F.col("sku").isNotNull(), entry("missing_product", "sku", F.col("sku"))))
-        found += [F.when(F.col(c).isNull(), entry("not_null", c)) for c in REQUIRED[name]]
-        found += [F.when(F.char_length(F.col(c)) > n, entry("too_long", c)) for c, n in LIMITS[name].items() if c in df.columns]
-        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.array_compact(F.array(*found)))))
+        keys = [("duplicate_key", KEYS[name])] + ([("missing_product", "sku")] if name == "movements" else [])
+        faults = [(F.col(c).isNull(), entry("not_null", c)) for c in REQUIRED[name]]
+        faults += [(F.coalesce(F.char_length(F.col(c)) > n, F.lit(False)), entry("too_long", c)) for c, n in LIMITS[name].items() if c in df.columns]
+        present = [(F.col(c).isNotNull(), entry(rule, c, F.col(c))) for rule, c in keys]
+        some = F.concat(*[F.when(test, F.array(e)).otherwise(F.slice(F.array(e), 1, 0)) for test, e in present + faults])
+        sound = ~reduce(lambda a, b: a | b, [test for test, _ in faults])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.inline(F.when(sound, F.array(*[e for _, e in present])).otherwise(some))))
     counts = reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule", "column_name", "key_value").agg(F.count(F.lit(1)).alias("n_rows"))
     suspects = counts.filter((F.col("rule") != "duplicate_key") | (F.col("n_rows") > 1))
     product = F.when(F.col("rule") == "missing_product", F.col("key_value"))
