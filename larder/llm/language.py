@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import re
-import sys
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -16,10 +15,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-#: Characters that count as alphanumeric but are neither letters nor digits, such as fractions and raised numbers.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-#: Runs of letters; whatever stands between them says little about the language.
-LETTERS = re.compile(f"[^\\W\\d_{SIGNS}]+")
+#: Runs of letters, and of signs such as fractions and raised numbers, which ``letters_of`` removes.
+#: Whatever stands between them says little about the language.
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Words of up to so many bytes are scored many at a time, longer ones each on its own.
 PART = 32
 #: Longer words aren't remembered.
@@ -118,6 +116,11 @@ class Lattice:
         return found
 
 
+def letters_of(run: str) -> list[str]:
+    """The parts of a run that are letters only."""
+    return [run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split()
+
+
 def spaced(word: str) -> bytes:
     """The word's bytes after a space, as pieces that begin a word have one."""
     return b" " + word.encode("utf-8", "surrogatepass")
@@ -219,7 +222,11 @@ class LanguageModel:
         return found + self._score(waiting)
 
     def _score(self, texts: list[list[str]]) -> list[tuple[str, float]]:
-        self._learn({word for words in texts for word in words})
+        every = {word for words in texts for word in words}
+        if odd := {word for word in every if not word.isalpha()}:
+            texts = [words if odd.isdisjoint(words) else [part for word in words for part in letters_of(word)] for words in texts]
+            every = {word for words in texts for word in words}
+        self._learn(every)
         found = []
         for words in texts:
             if not words:
@@ -229,8 +236,9 @@ class LanguageModel:
             logs = self._logs[0][rows].sum(axis=0)
             best = int(logs.argmax())
             found.append((self.languages[best], float(1 / np.exp(logs - logs[best]).sum())))
-        for word in {word for words in texts for word in words if len(word) > LONGEST}:
-            del self._known[word]
+        for word in every:
+            if len(word) > LONGEST:
+                del self._known[word]
         return found
 
 
