@@ -87,6 +87,6 @@ def movement_failures(row):
         fails.append("reason")
     if timestamp(row["occurred_at"]) is None:
         fails.append("occurred_at")
-    if not fails and (q == 0 or (row["movement_type"] == "OUT" and q > 0)):
-        fails.append("quantity")
+    if not fails:  # the rules are separate: an OUT row of 0 breaks both
+        fails += ["quantity"] * ((q == 0) + (row["movement_type"] == "OUT" and q >= 0))
     return fails
