@@ -88,6 +88,7 @@ class Warehouse:
                 "movements": MOVEMENTS,
                 "dead_letters": DEAD_LETTERS,
                 "quarantine": QUARANTINE,
+                "repaired": QUARANTINE,
                 "stages": STAGES,
                 "withdrawn": STAGES,
                 "staged_movement_feed": MOVEMENT_FEED,

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from larder.functions.joins import flag_membership
-from larder.operators import analytics, history, route, stockouts, tables, validate, valuation
+from larder.operators import analytics, history, periods, route, stockouts, tables, validate, valuation
 from larder.operators.audit import ledger_audit
 from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
-from larder.plans import jobs
+from larder.plans import corrections, jobs
 from larder.plans.incremental import refresh_monthly_report
 from larder.schemas import CATALOGUE_FEED, DEAD_LETTERS, MOVEMENTS, TYPED_MOVEMENT_FEED
 from larder.session import fresh_dir
@@ -134,6 +134,11 @@ def inventory_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return stockouts.inventory_turnover(_t(spark, folder).movements)
 
 
+def stock_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return periods.stock_status_history(t.movements, t.products)
+
+
 def reorder_point_forecast(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return forecast_reorder_points(t.movements, t.products)
@@ -485,6 +490,20 @@ def movement_intake_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit
 
 
+def movement_corrections(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Backfill all movement files, then book what later versions of a movement change."""
+    wh, feed = warehouse(spark, folder, "movement_corrections"), _t(spark, folder).movement_feed
+    jobs.movement_backfill(wh, feed)
+    return corrections.book_corrections(wh, feed, now)
+
+
+def repair_quarantined_movements(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Backfill all movement files, then take in the quarantined rows that can be repaired; the ledger rows they add."""
+    wh = warehouse(spark, folder, "repair_quarantined_movements")
+    jobs.movement_backfill(wh, _t(spark, folder).movement_feed)
+    return corrections.repair_quarantine(wh, now).appended
+
+
 def daily_inventory_run(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     wh = warehouse(spark, folder, "daily_inventory_run")
     t = _t(spark, folder)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from larder.operators import analytics, route, stockouts, tables, valuation
+from larder.operators import analytics, periods, route, stockouts, tables, valuation
 from larder.plans import runs
 from tests.conftest import data_dir
 from tests.helpers import TABLES, duck_rows, rows_of
@@ -40,6 +40,7 @@ CASES = {
     "inventory_turnover": (runs.inventory_turnover, stockouts.INVENTORY_TURNOVER_SQL),
     "abandoned_dead_letters": (runs.abandoned_dead_letters, tables.ABANDONED_DEAD_LETTERS_SQL.format(now=NOW)),
     "abc_classes": (runs.abc_classes, valuation.ABC_CLASSES_SQL),
+    "stock_status_history": (runs.stock_status_history, periods.STOCK_STATUS_HISTORY_SQL),
     "stock_age": (runs.stock_age, valuation.STOCK_AGE_SQL),
 }
 
@@ -53,7 +54,7 @@ def test_query_matches_sql(spark, name, folder):
 
 
 @pytest.mark.parametrize(
-    "name", ["inventory_status", "stock_by_sku", "monthly_closing_stock", "pending_stock_delta", "stockout_days", "inventory_turnover", "stock_age"]
+    "name", ["inventory_status", "stock_by_sku", "monthly_closing_stock", "pending_stock_delta", "stockout_days", "inventory_turnover", "stock_age", "stock_status_history"]
 )
 def test_query_matches_sql_at_larger_scale(spark, name):
     query, sql = CASES[name]
