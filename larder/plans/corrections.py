@@ -59,7 +59,7 @@ def book_corrections(wh: Warehouse, movement_feed: DataFrame, now: datetime) ->
     What is left to correct follows from the ledger itself, so a second call, or one after a
     failure, books only what is still missing. A correction that doesn't fit a ledger quantity fails the job.
     """
-    found = written_once(movement_corrections(movement_feed, wh.products(), wh.ledger()), "corrections")
+    found = written_once(movement_corrections(movement_feed, wh.products(), wh.booked()), "corrections")
     rows = found.withColumns(
         {
             "movement_type": F.lit("ADJUST"),
@@ -103,7 +103,7 @@ def repair_quarantine(wh: Warehouse, now: datetime, run_key: str | None = None)
     checked = written_once(flag_membership(movement_ingest_checks(rows), wh.products(), "sku", "_known"), "repaired")
     valid = typed_movements(checked.filter("is_valid"))
     dead_letters = wh.dead_letters()
-    store.append(ledger_insert(valid.filter("_known"), wh.ledger(), now), "movements", run_key)
+    store.append(ledger_insert(valid.filter("_known"), wh.booked(), now), "movements", run_key)
     parked = dead_letter_enqueue(valid.filter(~F.col("_known")), dead_letters, now, next_dead_letter_id(dead_letters))
     store.append(parked, "dead_letters", run_key)
     store.append(checked.filter("is_valid").select(f"{SENT}.*"), "repaired", run_key)

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from larder.functions.joins import flag_membership, keys_present
 from larder.operators.route import feed_files, only_newest_file
@@ -61,11 +61,12 @@ from larder.sources.sinks import (
     write_rejected_rows,
 )
 from larder.session import written_once
-from larder.sources.storage import APPEND, TableStore, digest, exists, read_run
+from larder.sources.storage import APPEND, Run, TableStore, digest, exists, read_run
 
 QUARANTINE = StructType([*MOVEMENT_FEED.fields, StructField("rejection_reason", StringType(), True)])
 MOVEMENT_BACKFILL = "movement-backfill"
 DAILY_CATALOGUE, DAILY_MOVEMENTS = "daily-catalogue", "daily-movements"
+ARCHIVE, OPENING = "archived_movements", "OPENING-"
 STAGES = StructType([StructField("stage", StringType(), True)])
 
 
@@ -91,11 +92,25 @@ class Warehouse:
                 "repaired": QUARANTINE,
                 "stages": STAGES,
                 "withdrawn": STAGES,
+                ARCHIVE: StructType([*MOVEMENTS.fields, StructField("month", StringType(), True)]),
                 "staged_movement_feed": MOVEMENT_FEED,
                 "staged_catalogue_feed": CATALOGUE_FEED,
             },
             keys={"dead_letters": "id"},
         )
+        self.widen_closed_ledger()
+
+    def widen_closed_ledger(self) -> None:
+        """Once the ledger was closed, its quantities are 64-bit: an opening row holds a whole stock."""
+        if self.closes():
+            fields = [StructField(f.name, LongType(), True) if f.name == "quantity" else f for f in MOVEMENTS.fields]
+            self.store.schemas["movements"] = StructType(fields)
+
+    def closes(self) -> list[Run]:
+        """The archive's runs whose rows have left the open ledger."""
+        archived = self.store.runs(ARCHIVE)
+        done = {run.key for run in self.store.runs("movements")} if archived else set()
+        return [run for run in archived if run.key in done]
 
     @property
     def reports(self) -> str:
@@ -107,6 +122,17 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         return self.store.read("movements")
 
+    def archive(self) -> DataFrame:
+        """The movements that closes took out of the ledger, with the ``month`` whose folder holds them."""
+        parts = [self.store.rows_of(ARCHIVE, [run]) for run in self.closes()]  # folders by month are read one root at a time
+        return reduce(DataFrame.unionByName, parts) if parts else self.store.rows_of(ARCHIVE, [])
+
+    def booked(self) -> DataFrame:
+        """All movements ever booked: those of the ledger, without opening rows, and those archived."""
+        if not self.closes():
+            return self.ledger()
+        return self.ledger().filter(~is_opening()).unionByName(self.archive().select(*MOVEMENT_COLUMNS))
+
     def dead_letters(self) -> DataFrame:
         return self.store.read("dead_letters")
 
@@ -114,6 +140,12 @@ class Warehouse:
         return self.store.read("quarantine")
 
 
+def is_opening() -> Column:
+    """Whether a ledger row carries a closed period's stock forward. Movements that were sent always have a reason."""
+    named = F.col("movement_id") == F.concat(F.lit(OPENING), F.col("sku"))
+    return F.coalesce(named & (F.col("movement_type") == "ADJUST") & F.col("reason").isNull(), F.lit(False))
+
+
 # Catalogue ----------------------------------------------------------------
 
 
@@ -203,7 +235,7 @@ def ingest_movement_file(
     store = wh.store
     if store.has_run("movements", run_key) and store.has_run("dead_letters", run_key):
         return MovementRun(read_run(store, "movements", run_key), 0, 0, 0)
-    products, ledger, dead_letters = wh.products(), wh.ledger(), wh.dead_letters()
+    products, ledger, dead_letters = wh.products(), wh.booked(), wh.dead_letters()
     checked = movement_ingest_checks(rows.select(*MOVEMENT_FEED_COLUMNS))
     flagged = flag_membership(checked, products, "sku", "_known").persist()
     try:
@@ -278,7 +310,7 @@ def replay_rejected(wh: Warehouse, now: datetime, run_key: str | None = None) ->
     """
     run_key = run_key or f"replay-{stamp(now)}"
     store = wh.store
-    dead_letters, products, ledger = wh.dead_letters(), wh.products(), wh.ledger()
+    dead_letters, products, ledger = wh.dead_letters(), wh.products(), wh.booked()
     known = products.select("sku").distinct().persist()
     try:
         counts = flag_membership(dead_letters.filter(F.col("status") == PENDING), known, "sku", "_k").agg(
@@ -368,7 +400,7 @@ def ingest_movement_files(wh: Warehouse, feed: DataFrame, files: list[tuple[str,
     rejected = flagged.filter(~F.col("is_valid")).select(*MOVEMENT_FEED_COLUMNS, "rejection_reason", "_file")
     store.append_parts(rejected, "quarantine", "_file", keys)
 
-    accepted = first_in_files(valid.filter("_known"), wh.ledger())
+    accepted = first_in_files(valid.filter("_known"), wh.booked())
     store.append_parts(accepted.withColumn("inserted_at", F.col("_now")).select(*MOVEMENT_COLUMNS, "_file"), "movements", "_file", keys)
 
     counts = flagged.filter("is_valid").groupBy("feed_file", "_now").agg(
@@ -469,7 +501,7 @@ def movement_intake_audit(wh: Warehouse, movement_feed: DataFrame, job: str = MO
     runs = wh.spark.createDataFrame(runs, "feed_file string, n_invalid bigint, n_appended bigint, n_parked bigint")
     checked = flag_membership(movement_ingest_checks(feed), wh.products(), "sku", "_known").filter("is_valid")
     usable = written_once(checked.groupBy("feed_file", "movement_id", "_known").agg(F.count(F.lit(1)).alias("n")), "usable")
-    held = {"_in_ledger": wh.ledger(), "_parked": wh.dead_letters()}
+    held = {"_in_ledger": wh.booked(), "_parked": wh.dead_letters()}
     for flag, table in held.items():
         usable = flag_membership(usable, keys_present(table, usable, "movement_id"), "movement_id", flag)
     found = usable.groupBy("feed_file").agg(

@@ -22,7 +22,7 @@ from larder.functions.joins import flag_membership
 from larder.operators import analytics, history, periods, route, stockouts, tables, validate, valuation
 from larder.operators.audit import ledger_audit
 from larder.operators.forecast import reorder_point_forecast as forecast_reorder_points
-from larder.plans import corrections, jobs
+from larder.plans import closing, corrections, jobs, mart
 from larder.plans.incremental import refresh_monthly_report
 from larder.schemas import CATALOGUE_FEED, DEAD_LETTERS, MOVEMENTS, TYPED_MOVEMENT_FEED
 from larder.session import fresh_dir
@@ -35,6 +35,7 @@ LOG = logging.getLogger(__name__)
 
 # Default run time of the jobs (after every landed feed file).
 RUN_TIME = datetime(2025, 1, 1, 0, 0, 0)
+CLOSED_UNTIL = datetime(2024, 10, 1)
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -497,6 +498,24 @@ def movement_corrections(spark: SparkSession, folder: str, now: datetime = RUN_T
     return corrections.book_corrections(wh, feed, now)
 
 
+def close_ledger_period(spark: SparkSession, folder: str, until: datetime = CLOSED_UNTIL, now: datetime = RUN_TIME) -> DataFrame:
+    """Close the ledger up to ``until``, then backfill all movement files; the open ledger."""
+    wh = warehouse(spark, folder, "close_ledger_period")
+    closing.close_ledger(wh, until, now)
+    jobs.movement_backfill(wh, _t(spark, folder).movement_feed)
+    return wh.ledger()
+
+
+def inventory_mart(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
+    """Run the daily cycle, then build the reporting mart; its table of movements."""
+    wh, t = warehouse(spark, folder, "inventory_mart"), _t(spark, folder)
+    jobs.daily_inventory_run(wh, t.catalogue_feed, t.movement_feed, now)
+    built = mart.build_mart(wh, history.catalogue_change_history(t.products, t.catalogue_feed))
+    if built.failed:
+        LOG.warning("the mart of %s failed its tests and isn't published: %s", folder, built.failed)
+    return built.facts
+
+
 def repair_quarantined_movements(spark: SparkSession, folder: str, now: datetime = RUN_TIME) -> DataFrame:
     """Backfill all movement files, then take in the quarantined rows that can be repaired; the ledger rows they add."""
     wh = warehouse(spark, folder, "repair_quarantined_movements")

@@ -196,17 +196,19 @@ class TableStore:
 
     def read_runs(self, table: str, job: str) -> DataFrame:
         """Union of the complete append runs of ``job``."""
-        paths = [self.run_path(table, r) for r in self.runs(table) if r.kind == APPEND and r.job == digest(job)]
-        return self._read_many(table, paths) if paths else self._empty(table)
+        return self.rows_of(table, [r for r in self.runs(table) if r.kind == APPEND and r.job == digest(job)])
+
+    def rows_of(self, table: str, runs: list[Run]) -> DataFrame:
+        return self._read_many(table, [self.run_path(table, r) for r in runs]) if runs else self._empty(table)
 
     def write(
-        self, df: DataFrame, table: str, kind: str, key: str, partition_by: list[str] | None = None
+        self, df: DataFrame, table: str, kind: str, key: str, partition_by: list[str] | None = None, again: bool = False
     ) -> str | None:
-        """Write ``df`` as a new run unless a complete run with ``key`` exists.
+        """Write ``df`` as a new run unless a complete run with ``key`` exists (``again``: replace that run).
 
         Returns the run folder, or None when the run was already done.
         """
-        if self.has_run(table, key):
+        if not again and self.has_run(table, key):
             return None
         seq = max((r.seq for r, _ in self._runs(table)), default=0) + 1
         name = f"{seq:08d}-{kind}-{digest(job_of(key))}-{digest(key)}-{uuid.uuid4().hex[:8]}"
