@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import islice
 from math import ceil
 
 import numpy as np
@@ -17,8 +18,8 @@ from larder.llm.shared import materialise
 LETTERS = bytes([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)])
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c if c in LETTERS else 32 for c in range(256))
 COLUMN = np.array([max(0, LETTERS.find(c)) for c in range(256)])
-#: Different words that a task counts before it hands them on.
-COUNTED = 500_000
+#: Different words that a task counts before it hands them on, and how many it hands on at a time.
+COUNTED, HANDED = 100_000, 10_000
 #: Words that split the space into cells; all words are then placed in these.
 SAMPLE = 100_000
 #: Words of a cell, which one task searches, and of a leaf of its tree.
@@ -34,9 +35,10 @@ def word_counts(docs: DataFrame, text: str = "text", least_letters: int = 5) ->
     have none.
     """
 
-    def found(counts: Counter) -> pd.DataFrame:
-        words = [word for word in counts if len(word) >= least_letters]
-        return pd.DataFrame([(word.decode("latin-1"), counts[word]) for word in words], columns=["word", "n"], dtype=object)
+    def found(counts: Counter) -> Iterator[pd.DataFrame]:
+        words = ((word.decode("latin-1"), n) for word, n in counts.items() if len(word) >= least_letters)
+        while some := list(islice(words, HANDED)):
+            yield pd.DataFrame(some, columns=["word", "n"])
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -45,9 +47,9 @@ def word_counts(docs: DataFrame, text: str = "text", least_letters: int = 5) ->
                 if value:
                     counts.update(value.encode("latin-1", "replace").translate(LOWER).split())
                     if len(counts) > COUNTED:
-                        yield found(counts)
+                        yield from found(counts)
                         counts.clear()
-        yield found(counts)
+        yield from found(counts)
 
     return docs.select(F.col(text).alias("text")).mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
