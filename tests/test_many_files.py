@@ -1,6 +1,8 @@
 """Many landed files are taken in as one set, with the results of taking them in one after another."""
 
+import itertools
 import os
+import threading
 import uuid
 from datetime import timedelta
 from functools import reduce
@@ -9,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from larder.plans import jobs
+from larder.sources import sinks, storage
 from larder.streaming import jobs as streams
 from tests.factories import LANDED, cat, catalogue_rows, dead_letters, mov, movement_rows, products
 from tests.helpers import rows_of
@@ -110,3 +113,32 @@ def test_both_inboxes_as_one_set_equal_one_file_after_another(spark, scratch, mo
     assert rows_of(many.products()) == rows_of(one.products())
     assert rows_of(many.dead_letters().drop("id")) == rows_of(one.dead_letters().drop("id"))
     assert many.quarantine().count() == one.quarantine().count() == 4
+
+
+def only_together(monkeypatch, module, name):
+    """Let the first four calls of a file function go on only once all four are under way."""
+    real, met, calls = getattr(module, name), threading.Barrier(4, timeout=20), itertools.count()
+
+    def call(*args):
+        if next(calls) < 4:
+            met.wait()
+        return real(*args)
+
+    monkeypatch.setattr(module, name, call)
+
+
+def test_runs_are_moved_at_once_and_complete_in_order(spark, scratch, monkeypatch):
+    only_together(monkeypatch, storage, "write_text")
+    store = storage.TableStore(spark, f"{scratch}/a, b", schemas={"t": "v int"})
+    keys = {3: "job/c", 1: "job/a", 2: "job/b", 0: "job/none"}
+    store.append_parts(spark.createDataFrame([(10, 1), (20, 2), (30, 3)], "v int, part int"), "t", "part", keys)
+    again = storage.TableStore(spark, f"file:{scratch}/a, b", schemas={"t": "v int"})
+    assert [run.key for run in again.runs("t")] == [storage.digest(key) for key in keys.values()]
+    assert [rows_of(storage.read_run(again, "t", key)) for key in keys.values()] == [[(30,)], [(10,)], [(20,)], []]
+
+
+def test_reports_of_many_files_are_written_at_once(spark, scratch, monkeypatch):
+    only_together(monkeypatch, sinks, "write_text")
+    reports = spark.range(4).selectExpr("id", "concat('r', id, '.json') as name", "timestamp_ntz'2024-02-01 00:00:00' as at")
+    paths = sinks.write_json_reports(reports, scratch, "name", "at")
+    assert sorted(r["id"] for r in spark.read.json(paths).collect()) == [0, 1, 2, 3]
