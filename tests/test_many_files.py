@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from larder.plans import jobs
-from larder.sources import sinks, storage
+from larder.schemas import MOVEMENT_FEED
+from larder.sources import inbox, sinks, storage
 from larder.streaming import jobs as streams
 from tests.factories import LANDED, cat, catalogue_rows, dead_letters, mov, movement_rows, products
 from tests.helpers import rows_of
@@ -142,3 +143,10 @@ def test_reports_of_many_files_are_written_at_once(spark, scratch, monkeypatch):
     reports = spark.range(4).selectExpr("id", "concat('r', id, '.json') as name", "timestamp_ntz'2024-02-01 00:00:00' as at")
     paths = sinks.write_json_reports(reports, scratch, "name", "at")
     assert sorted(r["id"] for r in spark.read.json(paths).collect()) == [0, 1, 2, 3]
+
+
+def test_headers_of_many_files_are_read_at_once(spark, scratch, monkeypatch):
+    _, movements = feeds(spark, 4)
+    write_inboxes(movements, f"{scratch}/inbox")
+    only_together(monkeypatch, inbox, "read_line")
+    assert inbox.read_inbox(spark, f"{scratch}/inbox", MOVEMENT_FEED).count() == 16
