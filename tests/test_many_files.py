@@ -150,3 +150,17 @@ def test_headers_of_many_files_are_read_at_once(spark, scratch, monkeypatch):
     write_inboxes(movements, f"{scratch}/inbox")
     only_together(monkeypatch, inbox, "read_line")
     assert inbox.read_inbox(spark, f"{scratch}/inbox", MOVEMENT_FEED).count() == 16
+
+
+def test_files_of_many_runs_are_listed_once(spark, scratch):
+    store = storage.TableStore(spark, scratch, schemas={"t": "v int"})
+    n = storage.LISTED_BY_SPARK + 1
+    store.append_parts(spark.range(n).selectExpr("cast(id as int) v", "cast(id as int) part"), "t", "part", {i: f"job/{i}" for i in range(n)})
+    assert store.read("t").count() == n
+    store.append(spark.createDataFrame([(n,)], "v int"), "t", "other")
+    idle, before = last_job(spark), last_job(spark)
+    again = store.read("t")
+    assert last_job(spark) - before == before - idle
+    assert sorted(r["v"] for r in again.collect()) == list(range(n + 1))
+    assert rows_of(store.read_runs("t", "job")) == rows_of(again.filter(f"v < {n}"))
+    assert store.rows_per_run("t", ["job/3", "other", "none"]) == {"job/3": 1, "other": 1, "none": 0}
