@@ -1,6 +1,7 @@
 """Withdrawn movement files, the intake audit, and CSV inboxes with files that arrive in lots."""
 
 import os
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from larder.sources import sinks
 from larder.sources.storage import TableStore
 from larder.sources.tables import Tables
 from tests.conftest import data_dir
+from tests.factories import LANDED, mov, movement_rows, products
 from tests.helpers import rows_of
 
 
@@ -84,3 +86,24 @@ def test_bad_rows_fail_a_csv_load_as_a_whole(spark, scratch, line, rule, key):
     failed = sinks.bulk_load_csv(store, "copy", f"{scratch}/bad.csv", "movement_id", "second")
     assert failed.rows is None and (failed.failure.rule, str(failed.failure.key)) == (rule, key)
     assert {r["movement_id"]: r for r in store.read("copy").collect()} == before
+
+
+def test_a_withdrawal_reads_all_changed_files_together(spark, scratch, monkeypatch):
+    read, calls = jobs.read_run, []
+    monkeypatch.setattr(jobs, "read_run", lambda *args: calls.append(args) or read(*args))
+    used = []
+    for n in (1, 4):  # made-up later files, each of which brings one of the first file's movements again and one of its own
+        wh = jobs.Warehouse(spark, f"{scratch}/{n}")
+        wh.store.snapshot(products(spark, [{"sku": "SKU-00001", "min_stock": 1}]), "products", "known")
+        feed = movement_rows(spark, [mov("SKU-00001", movement_id=f"m{i}") for i in range(n)], "first.csv", LANDED)
+        for i in range(n):
+            again = [mov("SKU-00001", movement_id=f"m{i}"), mov("SKU-00001", movement_id=f"own{i}")]
+            feed = feed.unionByName(movement_rows(spark, again, f"later{i}.csv", LANDED + timedelta(hours=i + 1)))
+        jobs.movement_backfill(wh, feed)
+        calls.clear()
+        left = jobs.withdraw_movement_file(wh, feed, "first.csv")
+        used.append(len(calls))
+        times = {r["movement_id"]: r["inserted_at"] for r in left.collect()}
+        assert times == {f"{name}{i}": LANDED + timedelta(hours=i + 1) for name in ("m", "own") for i in range(n)}
+        assert left.count() == 2 * n
+    assert used[0] == used[1]
