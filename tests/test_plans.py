@@ -1,9 +1,13 @@
 """Plans stay on the JVM: no Python UDF node in any report, and the ledger is pruned to the columns used."""
 
+import re
+
 import pytest
 
+from larder.operators import validate
 from larder.plans import runs
 from tests.conftest import data_dir
+from tests.factories import LANDED, mov, movement_rows
 
 REPORTS = [
     "stock_by_sku", "movements_by_month", "low_stock_alert", "inventory_status", "stock_by_category",
@@ -32,3 +36,12 @@ def test_stock_report_reads_two_ledger_columns(spark):
     plan = runs.stock_by_sku(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     scan = next(line for line in plan.split("\n") if "movements.parquet" in line)
     assert "ReadSchema: struct<sku:string,quantity:int>" in scan
+
+
+def test_movement_checks_are_short_enough_to_be_compiled(spark, scratch):
+    movement_rows(spark, [mov("SKU-00001")], "m.csv", LANDED).write.parquet(f"{scratch}/feed")
+    checked = validate.movement_ingest_checks(spark.read.parquet(f"{scratch}/feed"))
+    for df in (checked, validate.typed_movements(checked)):
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+        assert sizes and max(sizes) < 8000  # the JVM only interprets methods of 8,000 bytes or more
